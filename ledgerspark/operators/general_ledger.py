@@ -256,7 +256,8 @@ def trial_balance(lines: DataFrame, accounts: DataFrame, date_from, date_to,
     if display not in ("all", "movement", "not_zero"):
         raise ValueError(f"unknown display {display!r}")
     fig = _period_figures(lines, accounts, date_from, date_to)
-    acc_fig = fig.where(F.col("account_id").isNotNull())
+    acc_fig = fig.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        *[F.sum(c).alias(c) for c in ("initial_balance", "debit", "credit")])
     earnings = fig.where(F.col("account_id").isNull())
     frm, to = as_date(date_from), as_date(date_to)
     if display == "movement":
@@ -264,13 +265,13 @@ def trial_balance(lines: DataFrame, accounts: DataFrame, date_from, date_to,
                        .select("account_id"))
         acc_fig = acc_fig.join(moved, "account_id", "left_semi")
     base = accounts.select(F.col("company_id"), F.col("id").alias("account_id"))
-    rows = base.join(acc_fig.drop("company_id"), "account_id", "left") if display == "all" else acc_fig
+    rows = base.join(acc_fig, "account_id", "left" if display == "all" else "inner")
     zero = F.lit(0).cast("decimal(18,2)")
     rows = rows.select(
         "company_id", "account_id",
-        F.coalesce("initial_balance", zero).alias("initial_balance"),
-        F.coalesce("debit", zero).alias("debit"),
-        F.coalesce("credit", zero).alias("credit"))
+        F.coalesce(money(F.col("initial_balance")), zero).alias("initial_balance"),
+        F.coalesce(money(F.col("debit")), zero).alias("debit"),
+        F.coalesce(money(F.col("credit")), zero).alias("credit"))
     rows = rows.withColumn("closing_balance",
                            money(F.col("initial_balance") + F.col("debit") - F.col("credit")))
     if display == "not_zero":
