@@ -38,13 +38,28 @@ def days_to_pay_quantiles(lines: DataFrame, moves: DataFrame, partials: DataFram
         "company_id", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
 
 
-def approx_active_partners(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct partners with posted lines per company and month, and exact line count."""
+def approx_active_partners(lines: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct partners with posted lines per company and month, and the exact line count.
+
+    ``method='exact'`` counts in two aggregation levels: lines per (company,
+    month, partner), pre-aggregated map-side, then partners and lines per
+    (company, month). It costs one shuffle of distinct triples, stays exact,
+    and a partner holding most lines is just one pre-aggregated row.
+    ``method='sketch'`` uses HyperLogLog++ (``approx_count_distinct``): less
+    shuffle for very many partners, but in small groups two partners can share
+    a register and be counted once.
+    """
     ln = dedupe(lines.where(posted() & F.col("partner_id").isNotNull()).select("id", "company_id", "date",
                                                                                  "partner_id"))
-    return ln.groupBy("company_id", month_start("date").alias("month")).agg(
-        F.approx_count_distinct("partner_id", rsd).cast("double").alias("partners"),
-        F.count("*").alias("line_count"))
+    keys = ["company_id", month_start("date").alias("month")]
+    if method == "sketch":
+        return ln.groupBy(*keys).agg(F.approx_count_distinct("partner_id", rsd).cast("double").alias("partners"),
+                                     F.count("*").alias("line_count"))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    per_partner = ln.groupBy(*keys, "partner_id").agg(F.count("*").alias("_n"))
+    return per_partner.groupBy("company_id", "month").agg(
+        F.count("*").cast("double").alias("partners"), F.sum("_n").cast("bigint").alias("line_count"))
 
 
 def late_line_restatement(lines: DataFrame, cutoff) -> DataFrame:
