@@ -61,11 +61,14 @@ def visible_segments(users: DataFrame, units: DataFrame, branches: DataFrame, co
 
 
 def visible_orders(orders: DataFrame, users: DataFrame, user_id: int) -> DataFrame:
-    """Orders of the user's current branch; branch managers see every order."""
-    u = users.where(F.col("id") == user_id).select(F.col("branch_id").alias("_current"),
-                                                    F.col("is_branch_manager").alias("_manager"))
-    mine = orders.join(u, F.col("_manager") | (F.col("branch_id") == F.col("_current")), "left_semi")
-    return mine
+    """Orders of the user's current branch; branch managers see every order.
+
+    The user's branch and manager flag are scalar subqueries, evaluated once,
+    so the orders are filtered in place without a join.
+    """
+    me = users.where(F.col("id") == user_id)
+    manager = F.coalesce(me.select("is_branch_manager").scalar(), F.lit(False))
+    return orders.where(manager | (F.col("branch_id") == me.select("branch_id").scalar()))
 
 
 def visible_analytic_accounts(analytic_accounts: DataFrame, users: DataFrame, user_id: int) -> DataFrame:
@@ -73,11 +76,11 @@ def visible_analytic_accounts(analytic_accounts: DataFrame, users: DataFrame, us
 
     ``analytic_accounts``: id, company_id, operating_unit_ids.
     """
-    u = users.where(F.col("id") == user_id).select(F.col("company_id").alias("_uc"),
-                                                    F.col("operating_unit_ids").alias("_granted"))
-    open_or_shared = (F.size("operating_unit_ids") == 0) | F.arrays_overlap("operating_unit_ids", "_granted")
-    same_company = F.col("company_id").isNull() | (F.col("company_id") == F.col("_uc"))
-    return analytic_accounts.join(u, same_company & F.coalesce(open_or_shared, F.lit(False)), "left_semi")
+    me = users.where(F.col("id") == user_id)
+    granted = me.select("operating_unit_ids").scalar()
+    open_or_shared = (F.size("operating_unit_ids") == 0) | F.arrays_overlap("operating_unit_ids", granted)
+    same_company = F.col("company_id").isNull() | (F.col("company_id") == me.select("company_id").scalar())
+    return analytic_accounts.where(same_company & F.coalesce(open_or_shared, F.lit(False)))
 
 
 def _name_substrings(col: str) -> F.Column:

@@ -46,3 +46,15 @@ def test_location_branch_check(spark):
     out = checks.check_location_branch(wh, loc, tills)
     assert sorted(tuple(r) for r in out.collect()) == [
         ("till_location_branch", "pos_configs", 8), ("warehouse_location_branch", "warehouses", 2)]
+
+
+def test_till_branch_reaches_every_document(spark):
+    from ledgerspark.operators.pos import pos_branch
+    tills = spark.createDataFrame([(1, 5), (2, None)], "id bigint, branch_id bigint")
+    orders = spark.createDataFrame([(10, 1, 100, [1000], 7000), (11, 2, 200, [1001], None)],
+                                   "id bigint, config_id bigint, session_id bigint, move_ids array<bigint>, picking_id bigint")
+    lines = table(spark, "move_lines", [line(1, 1000, 10, debit=1, branch_id=9), line(2, 1000, 10, credit=1),
+                                        line(3, 1001, 10, debit=1, branch_id=9)])
+    got = sorted((r["document"], r["document_id"], r["branch_id"]) for r in pos_branch(orders, tills, lines).collect())
+    assert ("line", 1, 5) in got and ("line", 2, 5) in got and ("line", 3, None) in got
+    assert ("picking", 7000, 5) in got and ("session", 200, None) in got and ("entry", 1000, 5) in got
