@@ -121,3 +121,56 @@ def statement_entries(statement_lines: DataFrame, items: DataFrame, journals: Da
     out = adj.unionByName(bank).join(seq.select("statement_line_id", "statement_id", "entry_sequence"), "statement_line_id")
     return out.select("statement_id", "entry_sequence", "statement_line_id", "kind", order.alias("position"),
                       "account_id", "partner_id", "debit", "credit", "reconcile_line_id")
+
+
+def statement_currency_amounts(statement_lines: DataFrame, items: DataFrame, journals: DataFrame,
+                               companies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Company-currency amount and amount in currency of every counterpart and write-off.
+
+    Item amounts (debit - credit) are in the statement line's transaction
+    currency. With ``r = amount_currency / amount`` of the statement line:
+
+    * transaction and statement in company currency: unchanged;
+    * foreign transaction on a company-currency statement: divide by ``r``;
+    * transaction in the statement's foreign currency: convert at the line date;
+    * foreign transaction on a statement in another foreign currency: divide
+      by ``r``, then convert at the line date;
+    * company-currency transaction on a foreign statement: the amount stays,
+      and the amount in statement currency is prorated from the line.
+
+    Conversion uses the company's latest positive rates on or before the line
+    date (an as-of join), rounded to cents per item.
+    """
+    from ledgerspark.functions.asof import as_of_join
+    from ledgerspark.functions.money import convert, unit_rate
+
+    jr = journals.select(F.col("id").alias("journal_id"), F.col("currency_id").alias("_jc"))
+    co = companies.select(F.col("id").alias("company_id"), F.col("currency_id").alias("company_currency_id"))
+    sl = statement_lines.join(jr, "journal_id", "left").join(co, "company_id", "left").select(
+        F.col("id").alias("statement_line_id"), "company_id", "date", "amount", "amount_currency",
+        "company_currency_id", F.coalesce("_jc", "company_currency_id").alias("statement_currency_id"),
+        F.coalesce("currency_id", "_jc", "company_currency_id").alias("tx_currency_id"))
+    good = rates.where(F.col("rate") > 0).select("currency_id", "company_id", "name", "rate")
+    sl = as_of_join(sl, good.withColumnRenamed("currency_id", "statement_currency_id"),
+                    ["statement_currency_id", "company_id"], "date", "name", ["rate"], "stmt_")
+    sl = as_of_join(sl, good.withColumnRenamed("currency_id", "company_currency_id"),
+                    ["company_currency_id", "company_id"], "date", "name", ["rate"], "comp_")
+    x = (F.col("debit") - F.col("credit")).cast("decimal(18,2)")
+    it = items.where(F.col("kind").isin("counterpart", "write_off")).join(sl, "statement_line_id")
+    comp_is_stmt = F.col("statement_currency_id") == F.col("company_currency_id")
+    tx_is_stmt = F.col("tx_currency_id") == F.col("statement_currency_id")
+    tx_is_comp = F.col("tx_currency_id") == F.col("company_currency_id")
+    r_num, r_den = F.col("amount"), F.col("amount_currency")   # x / r = x * amount / amount_currency
+    in_stmt = F.when(tx_is_stmt, x).otherwise(convert(x, r_num, r_den))
+    at_date = convert(in_stmt, F.coalesce("comp_rate", unit_rate()), F.coalesce("stmt_rate", unit_rate()))
+    case = (F.when(comp_is_stmt & tx_is_stmt, "company").when(comp_is_stmt, "foreign_transaction")
+            .when(tx_is_stmt, "foreign_statement").when(tx_is_comp, "company_transaction_on_foreign_statement")
+            .otherwise("two_foreign_currencies"))
+    amount = (F.when(comp_is_stmt & tx_is_stmt, x).when(comp_is_stmt, convert(x, r_num, r_den))
+              .when(tx_is_comp, x).otherwise(at_date))
+    amount_currency = (F.when(comp_is_stmt & tx_is_stmt, F.lit(None).cast("decimal(18,2)"))
+                       .when(tx_is_comp, convert(x, r_num, r_den)).otherwise(x))
+    return it.select("statement_line_id", "kind", "line_id", case.alias("case"), amount.cast("decimal(18,2)").alias("amount"),
+                     amount_currency.cast("decimal(18,2)").alias("amount_currency"),
+                     F.when(comp_is_stmt & tx_is_stmt, F.lit(None).cast("bigint"))
+                     .when(tx_is_comp, F.col("statement_currency_id")).otherwise(F.col("tx_currency_id")).alias("currency_id"))

@@ -60,3 +60,25 @@ def test_statement_entries_balance(spark):
 def test_new_partner_bank_accounts(spark):
     sl, *_ = _setup(spark)
     assert sorted(tuple(r) for r in statements.new_partner_bank_accounts(sl).collect()) == [("ACC-7", 7)]
+
+
+def test_statement_currency_cases(spark):
+    import datetime as dt
+    sl = spark.createDataFrame([
+        (1, 10, 9, 1, None, dt.date(2021, 1, 5), D("100"), D("200"), 2, None, None, None, None),   # foreign tx
+        (2, 20, 8, 1, None, dt.date(2021, 1, 5), D("100"), None, None, None, None, None, None),    # foreign stmt
+        (3, 10, 9, 1, None, dt.date(2021, 1, 5), D("60"), None, None, None, None, None, None)], SL)  # company
+    items = spark.createDataFrame([(1, "counterpart", 5, None, None, "x", D("50"), D("0")),
+                                   (2, "counterpart", 6, None, None, "x", D("0"), D("100")),
+                                   (3, "write_off", None, 60, None, "x", D("7"), D("0"))], ITEM)
+    journals = table(spark, "journals", [dict(id=9, code="B1", name="B1", type="bank", company_id=1, post_at_bank_rec=False),
+                                         dict(id=8, code="B2", name="B2", type="bank", company_id=1, currency_id=2,
+                                              post_at_bank_rec=False)])
+    companies = table(spark, "companies", [dict(id=1, currency_id=1, ou_is_self_balanced=False)])
+    rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=2),
+                                            dict(id=2, currency_id=1, company_id=1, name="2021-01-01", rate=1)])
+    out = statements.statement_currency_amounts(sl, items, journals, companies, rates)
+    got = sorted((r["statement_line_id"], r["case"], r["amount"], r["amount_currency"]) for r in out.collect())
+    assert got == [(1, "foreign_transaction", D("25.00"), D("50.00")),
+                   (2, "foreign_statement", D("-50.00"), D("-100.00")),
+                   (3, "company", D("7.00"), None)]
