@@ -42,17 +42,20 @@ def tax_report(lines: DataFrame, date_from, date_to, taxes: Sequence[int] | None
 
     Regular taxes count every line; on-payment taxes only exigible lines.
     ``taxes`` restricts the listed taxes (default: every tax that occurs). A
-    tax is listed when at least one counted line touches it.
+    tax is listed when any posted line of the period refers to it, even if
+    nothing of it is exigible yet (its sums are then zero).
     """
     ln = dedupe(lines.where(posted() & (F.col("date") >= F.lit(as_date(date_from)))
                             & (F.col("date") <= F.lit(as_date(date_to))))
                 .select("id", "balance", "tax_exigible", "tax_ids", "tax_line_id"))
     r = tax_roles(ln)
     cash_basis = F.col("tax_id").isin(list(on_payment)) if on_payment else F.lit(False)
-    r = r.where(~cash_basis | F.col("tax_exigible"))
+    counted = ~cash_basis | F.col("tax_exigible")
     if taxes is not None:
         r = r.where(F.col("tax_id").isin(list(taxes)))
-    return r.groupBy("tax_id").agg(*_sums())
+    return r.groupBy("tax_id").agg(
+        msum0(F.when(counted & (F.col("role") == 0), F.col("balance"))).alias("net"),
+        msum0(F.when(counted & (F.col("role") == 1), F.col("balance"))).alias("tax"))
 
 
 def cash_basis_tax(lines: DataFrame, date_from, date_to,
