@@ -85,10 +85,12 @@ def achievement(actual: Column, theoretical: Column) -> Column:
 
 
 def budget_theoretical(budget_lines: DataFrame, now) -> DataFrame:
+    """Theoretical amount of each budget line at ``now``: prorated by elapsed time, or decided by the paid date."""
     return budget_lines.select("id", theoretical_at(now).alias("theoretical"))
 
 
 def budget_theoretical_window(budget_lines: DataFrame, w_from, w_to) -> DataFrame:
+    """Theoretical amount of each budget line for a window, in proportion to the overlap in days."""
     return budget_lines.select("id", theoretical_in_window(w_from, w_to).alias("theoretical"))
 
 
