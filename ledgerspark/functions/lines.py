@@ -6,6 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+UNIQUE_ROWS = "ledgerspark.unique_rows"
+
+
+def mark_unique(df: DataFrame, key: str = "id") -> DataFrame:
+    """Declare that ``df`` holds no repeated rows, by metadata on its key column.
+
+    The mark travels with the column through filters, projections, joins and
+    renames, so ``dedupe`` can skip its shuffle wherever the key is still
+    present. Use it for tables published without copies (the clean ledger).
+    """
+    return df.withMetadata(key, {**df.schema[key].metadata, UNIQUE_ROWS: True})
+
+
 def dedupe(df: DataFrame) -> DataFrame:
     """Keep one row per journal line.
 
@@ -13,7 +26,11 @@ def dedupe(df: DataFrame) -> DataFrame:
     projected columns keeps one row per id. Call it after filtering and
     projecting: predicates then still reach the Parquet scan, only the needed
     columns are shuffled, and the hash aggregate removes copies map-side.
+    When a column marked by ``mark_unique`` is still projected, the rows are
+    already distinct and no shuffle is added.
     """
+    if any(f.metadata.get(UNIQUE_ROWS) for f in df.schema.fields):
+        return df
     return df.distinct()
 
 

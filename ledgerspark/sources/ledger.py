@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
+from ledgerspark.functions.lines import mark_unique
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -25,9 +26,13 @@ class Ledger:
     sort-merge join otherwise. That is the size check for every join here.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, unique_rows: bool = False):
+        """``unique_rows=True`` declares that the fact tables hold no repeated
+        rows (for example the clean ledger written by ``load_ledger``), so
+        operators drop no copies and save a shuffle."""
         self.spark = spark
         self.location = location
+        self.unique_rows = unique_rows
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
@@ -40,7 +45,8 @@ class Ledger:
         Operators filter and project first and then drop the copies, so that
         predicates reach the scan (see ``functions.lines.dedupe``).
         """
-        return self.raw("move_lines")
+        lines = self.raw("move_lines")
+        return mark_unique(lines) if self.unique_rows else lines
 
     @cached_property
     def moves(self) -> DataFrame:
@@ -53,7 +59,8 @@ class Ledger:
     @cached_property
     def analytic_lines(self) -> DataFrame:
         """Analytic lines as stored; ids may repeat as exact copies."""
-        return self.raw("analytic_lines")
+        lines = self.raw("analytic_lines")
+        return mark_unique(lines) if self.unique_rows else lines
 
     # master tables -----------------------------------------------------
     def _master(self, name: str) -> DataFrame:

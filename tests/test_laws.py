@@ -137,3 +137,29 @@ def test_forecast_beats_due_date_on_held_out_invoices(spark, small):
     model = sum(abs((r["expected_pay_date"] - r["_paid"]).days) for r in j) / len(j)
     naive = sum(abs((max(r["due_date"], cutoff) - r["_paid"]).days) for r in j) / len(j)
     assert model <= naive * 1.25
+
+
+def test_unique_rows_mark_skips_the_copy_shuffle(spark, small, tmp_path):
+    # The same ledger without repeated rows, declared unique: same results, one exchange fewer.
+    import contextlib
+    import io
+
+    from ledgerspark.operators import general_ledger as gl
+    from tests.frames import spark_rows
+    folder = str(tmp_path / "clean")
+    spark.read.parquet(f"{small}/accounts.parquet").write.parquet(f"{folder}/accounts.parquet")
+    Ledger(spark, small).lines.distinct().write.parquet(f"{folder}/move_lines.parquet")
+    plain = Ledger(spark, folder)
+    marked = Ledger(spark, folder, unique_rows=True)
+    a = gl.general_ledger_report(plain.lines, plain.accounts, d.DATE_FROM, d.DATE_TO)
+    b = gl.general_ledger_report(marked.lines, marked.accounts, d.DATE_FROM, d.DATE_TO)
+    assert spark_rows(a, a.columns) == spark_rows(b, b.columns)
+
+    def exchanges(df):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        return out.getvalue().count("Exchange hashpartitioning")
+    assert exchanges(b) < exchanges(a)
+    # Without the id the mark is gone and dedupe is a plain distinct again.
+    assert marked.lines.select("account_id").schema["account_id"].metadata == {}
