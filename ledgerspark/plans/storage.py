@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark import schemas
-from ledgerspark.functions.lines import dedupe
+from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
 from ledgerspark.operators import budget, checks, posting
 from ledgerspark.plans import defaults as d
@@ -40,7 +40,8 @@ def load_ledger(spark: SparkSession, location: str, out_dir: str | None = None)
     write_by_company_year(good, f"{out}/clean")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     checked.unpersist()
-    return read_by_company_year(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    clean = read_by_company_year(spark, f"{out}/clean", CLEAN_SCHEMA).select(*CLEAN_COLUMNS)
+    return mark_unique(clean)
 
 
 def _ledger_summary(stored: DataFrame, present: DataFrame) -> DataFrame:

@@ -163,3 +163,17 @@ def test_unique_rows_mark_skips_the_copy_shuffle(spark, small, tmp_path):
     assert exchanges(b) < exchanges(a)
     # Without the id the mark is gone and dedupe is a plain distinct again.
     assert marked.lines.select("account_id").schema["account_id"].metadata == {}
+
+
+def test_balance_sheet_balances_per_company(spark, small):
+    from ledgerspark.operators import general_ledger as gl
+    L = Ledger(spark, small)
+    fs = gl.financial_statement(L.lines, L.accounts, d.DATE_TO, dt.date(2022, 9, 30), segments=("company_id",))
+    rows = defaultdict(dict)
+    for r in fs.where("level = 1 AND statement = 'balance_sheet'").collect():
+        rows[r["company_id"]][r["line"]] = (r["balance"], r["comparison_balance"])
+    assert rows
+    for lines in rows.values():
+        for i in (0, 1):
+            assets = lines.get("asset", (0, 0))[i]
+            assert assets == lines.get("liability", (0, 0))[i] + lines.get("equity", (0, 0))[i]
