@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.session import checkpoint_dir
 
-STOCKABLE = ("product", "consu")
 
+STOCKABLE = ("product", "consu")
 
 def convert_quantity(qty: Column, from_factor: Column, to_factor: Column, rounding: Column) -> Column:
     """Convert a quantity between units and round it half-up to a multiple of ``rounding``."""
@@ -153,8 +153,10 @@ def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_m
     The order's branch goes to its invoice and procurement group, to the
     moves of its lines, then along chained moves (a move pushed from another
     takes its origin's branch) and to their pickings. The chain is followed
-    level by level with equi-joins, each level checkpointed to the shared
-    folder; ``max_depth`` bounds it, and a cycle cannot loop. Returns (document, document_id, branch_id).
+    level by level with equi-joins; each new level is checkpointed to the
+    shared folder, so lineage stays one level deep and a lost executor costs
+    one level. ``max_depth`` bounds the walk and moves already reached are not
+    walked again, so a cycle cannot loop. Returns (document, document_id, branch_id).
     """
     so = orders.where(F.col("kind") == "sale").select(F.col("id").alias("order_id"), "branch_id")
     lines = order_lines.select(F.col("id").alias("order_line_id"), "order_id")
@@ -163,14 +165,19 @@ def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_m
     chain = stock_moves.where(F.col("origin_move_id").isNotNull()).select(
         F.col("id").alias("child"), F.col("origin_move_id").alias("move_id"))
     checkpoint_dir(orders.sparkSession)
-    reached, frontier = first.checkpoint(), first
+    frontier = first.checkpoint()
+    levels, seen = [frontier], frontier.select("move_id")
     for _ in range(max_depth):
-        step = frontier.join(chain, "move_id").select(F.col("child").alias("move_id"), "branch_id")
-        frontier = step.join(reached, "move_id", "left_anti").checkpoint()
-        if frontier.isEmpty():
+        nxt = frontier.join(chain, "move_id").select(F.col("child").alias("move_id"), "branch_id")
+        nxt = nxt.join(seen, "move_id", "left_anti").checkpoint()
+        if nxt.isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint()
-    moves = reached.dropDuplicates(["move_id"])
+        levels.append(nxt)
+        seen = seen.unionByName(nxt.select("move_id"))
+        frontier = nxt
+    moves = levels[0]
+    for level in levels[1:]:
+        moves = moves.unionByName(level)
     picks = stock_moves.where(F.col("picking_id").isNotNull()).select(F.col("id").alias("move_id"), "picking_id").join(
         moves, "move_id").groupBy("picking_id").agg(F.min("branch_id").alias("branch_id"))
     docs = [
