@@ -177,3 +177,26 @@ def test_balance_sheet_balances_per_company(spark, small):
         for i in (0, 1):
             assets = lines.get("asset", (0, 0))[i]
             assert assets == lines.get("liability", (0, 0))[i] + lines.get("equity", (0, 0))[i]
+
+
+def test_clearing_is_idempotent_and_balances_units(spark, small):
+    from ledgerspark.operators import posting
+    L = Ledger(spark, small)
+    clearing = posting.inter_unit_clearing(L.lines, L.moves, L.companies)
+    assert clearing.count() > 0
+    # Book the clearing lines as journal lines and run again: nothing more to clear.
+    booked = clearing.select(
+        (F.lit(10**12) + F.col("move_id") * 100 + F.col("operating_unit_id")).alias("id"), "move_id",
+        "operating_unit_id", "account_id",
+        "debit", "credit", (F.col("debit") - F.col("credit")).cast("decimal(18,2)").alias("balance"))
+    base = L.lines.select("id", "move_id", "company_id", "parent_state", "operating_unit_id", "account_id", "debit",
+                          "credit", "balance").distinct()
+    heads = base.select("move_id", "company_id", "parent_state").distinct()
+    more = booked.join(heads, "move_id").select(*base.columns)
+    assert posting.inter_unit_clearing(base.unionByName(more), L.moves, L.companies).count() == 0
+    # In the posting job, every unit of an entry that got clearing lines sums to zero.
+    posted, _ = posting.post_entries(L.lines, L.moves, L.companies)
+    cleared = posted.where("is_clearing").select("move_id").distinct()
+    per_unit = posted.join(cleared, "move_id", "left_semi").where(F.col("operating_unit_id").isNotNull()).groupBy(
+        "move_id", "operating_unit_id").agg(F.sum("balance").alias("b"))
+    assert per_unit.where("b != 0").count() == 0
