@@ -182,12 +182,12 @@ def cash_flow_statement(lines: DataFrame, journals: DataFrame, partials: DataFra
     cash = liquidity_balance(lines, journals, date_from, date_to, journal_ids).join(company, "account_id")
     opening = cash.select("company_id", F.lit("opening_cash").alias("line"), F.col("opening").alias("amount"))
     closing = cash.select("company_id", F.lit("closing_cash").alias("line"), F.col("closing").alias("amount"))
-    unexplained = (closing.select("company_id", "amount")
-                   .unionByName(opening.select("company_id", (-F.col("amount")).alias("amount")))
-                   .unionByName(flows.select("company_id", (-F.col("amount")).alias("amount")))
-                   .select("company_id", F.lit("unexplained").alias("line"), "amount"))
-    order = (F.when(F.col("line") == "opening_cash", 0).when(F.col("line") == "closing_cash", 2)
-             .when(F.col("line") == "unexplained", 3).otherwise(1))
-    out = opening.unionByName(flows).unionByName(closing).unionByName(unexplained)
-    return out.groupBy("company_id", "line").agg(msum0("amount").alias("amount"),
-                                                  F.min(order).alias("position"))
+    lines_ = opening.unionByName(flows).unionByName(closing).groupBy("company_id", "line").agg(
+        msum0("amount").alias("amount"))
+    # Unexplained = closing - opening - flows, from the small per-line table.
+    sign = F.when(F.col("line") == "closing_cash", 1).otherwise(-1)
+    unexplained = lines_.groupBy("company_id").agg(msum0(F.col("amount") * sign).alias("amount")).select(
+        "company_id", F.lit("unexplained").alias("line"), "amount")
+    position = (F.when(F.col("line") == "opening_cash", 0).when(F.col("line") == "closing_cash", 2)
+                .when(F.col("line") == "unexplained", 3).otherwise(1))
+    return lines_.unionByName(unexplained).withColumn("position", position)

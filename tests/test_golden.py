@@ -219,3 +219,19 @@ def test_untagged_lines_scope_versus_visibility(spark):
                                             is_branch_manager=False, active=True)])
     assert rows(scope.segment_scope(lines, branches, units, [1]), "id") == [(2,)]
     assert rows(visible_lines_by_unit(lines, users, 1), "id") == [(1,), (2,)]
+
+
+def test_cash_flow_statement_explains_the_cash(spark):
+    accounts = table(spark, "accounts", ACCOUNTS)
+    journals = table(spark, "journals", [dict(id=9, code="BNK", name="Bank", type="bank", company_id=1,
+                                              default_account_id=30, post_at_bank_rec=False)])
+    lines = table(spark, "move_lines", [
+        line(1, 1, 10, debit=1000, date="2021-01-10", partner_id=7),
+        line(2, 1, 40, credit=1000, date="2021-01-10"),
+        line(3, 2, 30, debit=500, date="2021-01-20"),
+        line(4, 2, 10, credit=500, date="2021-01-20", partner_id=7)])
+    partials = table(spark, "partial_reconciles", [partial(1, 1, 4, 500, "2021-01-20")])
+    out = {r["line"]: r["amount"] for r in cash_flow.cash_flow_statement(
+        lines, journals, partials, accounts, "2021-01-01", "2021-01-31").collect()}
+    assert out == {"opening_cash": D("0.00"), "operating": D("500.00"), "closing_cash": D("500.00"),
+                   "unexplained": D("0.00")}
