@@ -105,3 +105,30 @@ def expected_pay_date_forecast(lines: DataFrame, moves: DataFrame, partials: Dat
     return items.select("id", "company_id", "partner_id", "date", due.alias("due_date"), "residual",
                         days.cast("int").alias("predicted_days"),
                         F.greatest(guess, F.lit(d)).alias("expected_pay_date"), basis.alias("basis"))
+
+
+def days_sales_outstanding(lines: DataFrame, moves: DataFrame, accounts: DataFrame, partials: DataFrame,
+                           first_month_end, last_month_end) -> DataFrame:
+    """Days sales outstanding per company at every month end.
+
+    ``open_receivables`` is the receivable residual at the month end (as in the
+    monthly ageing), ``credit_sales`` the receivable debits of posted customer
+    invoices dated in the month, and ``dso = open / sales x days in month``
+    (NULL without sales).
+    """
+    from ledgerspark.operators.ageing import monthly_ageing_snapshots
+
+    snaps = monthly_ageing_snapshots(lines, accounts, partials, first_month_end, last_month_end)
+    open_ = snaps.groupBy("company_id", "as_of").agg(msum0("amount").alias("open_receivables"))
+    inv = moves.where(F.col("move_type") == "out_invoice").select(F.col("id").alias("move_id"))
+    rec = accounts.where(F.col("internal_type") == "receivable").select(F.col("id").alias("account_id"))
+    lo, hi = as_date(first_month_end), as_date(last_month_end)
+    ln = dedupe(lines.where(posted() & (F.col("debit") > 0) & (F.col("date") <= F.lit(hi)))
+                .join(rec, "account_id", "left_semi").select("id", "move_id", "company_id", "date", "debit"))
+    sales = ln.join(inv, "move_id", "left_semi").groupBy("company_id", F.last_day("date").alias("as_of")).agg(
+        msum0("debit").alias("credit_sales"))
+    j = open_.join(sales, ["company_id", "as_of"], "full").where(F.col("as_of") >= F.trunc(F.lit(lo), "month"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    o, s = F.coalesce("open_receivables", zero), F.coalesce("credit_sales", zero)
+    return j.select("company_id", "as_of", o.alias("open_receivables"), s.alias("credit_sales"),
+                    F.when(s != 0, o.cast("double") / s.cast("double") * F.dayofmonth("as_of")).alias("dso"))

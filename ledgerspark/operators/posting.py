@@ -211,3 +211,30 @@ def post_entries(lines: DataFrame, moves: DataFrame, companies: DataFrame):
                      "is_clearing")
     rejects = rejected.select(F.lit("clearing_account_missing").alias("reason"), "move_id", "company_id")
     return out, rejects
+
+
+def unit_clearing_positions(lines: DataFrame, moves: DataFrame, companies: DataFrame, as_of) -> DataFrame:
+    """Per company and operating unit, the balance on the inter-unit clearing account as of a date.
+
+    ``booked`` sums the posted lines on the company's clearing account;
+    ``pending`` the clearing lines the posting rule would still add for posted
+    entries dated by then; ``position`` is both together. A positive position
+    means the other units owe this unit.
+    """
+    from ledgerspark.functions.dates import as_date
+
+    d = as_date(as_of)
+    acc = companies.where(F.col("inter_ou_clearing_account_id").isNotNull()).select(
+        F.col("id").alias("company_id"), F.col("inter_ou_clearing_account_id").alias("account_id"))
+    dated = lines.where(posted() & (F.col("date") <= F.lit(d)))
+    booked = dedupe(dated.join(acc, ["company_id", "account_id"], "left_semi").select(
+        "id", "company_id", "operating_unit_id", "balance")).groupBy("company_id", "operating_unit_id").agg(
+        msum0("balance").alias("booked"))
+    pend = inter_unit_clearing(dated, moves, companies).join(
+        moves.select(F.col("id").alias("move_id"), "company_id"), "move_id").groupBy(
+        "company_id", "operating_unit_id").agg(msum0(F.col("debit") - F.col("credit")).alias("pending"))
+    j = booked.join(pend, ["company_id", "operating_unit_id"], "full")
+    z = zero()
+    return j.select("company_id", "operating_unit_id", F.coalesce("booked", z).alias("booked"),
+                    F.coalesce("pending", z).alias("pending"),
+                    (F.coalesce("booked", z) + F.coalesce("pending", z)).cast("decimal(18,2)").alias("position"))

@@ -55,8 +55,8 @@ def period_filter(lines: DataFrame, accounts: DataFrame, date_from=None, date_to
     if to is not None:
         cond = cond & (used <= F.lit(to))
     ln = lines
-    if mode == "initial":
-        cond = cond & (used < F.lit(frm)) if frm is not None else cond & F.lit(False)
+    if mode == "initial" and frm is not None:
+        cond = cond & (used < F.lit(frm))
     elif mode == "strict" and frm is not None:
         cond = cond & (used >= F.lit(frm))
     elif mode == "carry" and frm is not None:

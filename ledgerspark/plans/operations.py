@@ -178,3 +178,13 @@ def late_line_restatement(spark, location, cutoff=d.RESTATEMENT_CUTOFF) -> DataF
 def expected_pay_date_forecast(spark, location, as_of=d.AS_OF) -> DataFrame:
     L = Ledger(spark, location)
     return analytics.expected_pay_date_forecast(L.lines, L.moves, L.partials, L.accounts, as_of)
+
+
+def days_sales_outstanding(spark, location, first=d.SNAPSHOT_FIRST, last=d.SNAPSHOT_LAST) -> DataFrame:
+    L = Ledger(spark, location)
+    return analytics.days_sales_outstanding(L.lines, L.moves, L.accounts, L.partials, first, last)
+
+
+def unit_clearing_positions(spark, location, as_of=d.AS_OF) -> DataFrame:
+    L = Ledger(spark, location)
+    return posting.unit_clearing_positions(L.lines, L.moves, L.companies, as_of)

@@ -235,3 +235,19 @@ def test_cash_flow_statement_explains_the_cash(spark):
         lines, journals, partials, accounts, "2021-01-01", "2021-01-31").collect()}
     assert out == {"opening_cash": D("0.00"), "operating": D("500.00"), "closing_cash": D("500.00"),
                    "unexplained": D("0.00")}
+
+
+def test_period_filter_modes(spark):
+    accounts = table(spark, "accounts", ACCOUNTS)
+    lines = table(spark, "move_lines", [
+        line(1, 1, 10, debit=1, date="2020-12-01"),                              # carried account, before
+        line(2, 1, 40, credit=1, date="2020-12-01"),                             # P&L account, before
+        line(3, 2, 40, credit=1, date="2021-02-01", date_maturity="2021-04-01"),  # due after the period
+        line(4, 3, 40, credit=1, date="2021-05-01")])                            # after the period
+    def ids(**kw):
+        return sorted(r["id"] for r in scope.period_filter(lines, accounts, **kw).collect())
+    assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="carry") == [1, 3]
+    assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="initial") == [1, 2]
+    assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="strict") == [3]
+    assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="strict", date_col="date_maturity") == []
+    assert ids(date_to="2021-03-31", mode="initial") == [1, 2, 3]
