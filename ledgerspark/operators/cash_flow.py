@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import as_date
-from ledgerspark.functions.lines import account_flags, dedupe, posted
-from ledgerspark.functions.money import money, msum0, round2, zero
+from ledgerspark.functions.lines import dedupe, posted
+from ledgerspark.functions.money import msum0, round2, zero
 
 
 

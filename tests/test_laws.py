@@ -4,10 +4,9 @@ import datetime as dt
 import math
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import ageing, analytics, journals, reconcile
+from ledgerspark.operators import ageing, analytics, reconcile
 from ledgerspark.plans import defaults as d, operations, reports
 from ledgerspark.sources.ledger import Ledger
 
