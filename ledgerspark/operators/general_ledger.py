@@ -283,16 +283,19 @@ def trial_balance(lines: DataFrame, accounts: DataFrame, date_from, date_to,
 
 
 def statement_line_totals(lines: DataFrame, rules: dict[str, Column],
-                          keys: Sequence[str] = ("company_id",)) -> DataFrame:
+                          keys: Sequence[str] = ("company_id",),
+                          columns: Sequence[str] | None = None) -> DataFrame:
     """Debit, credit and balance per caller-defined statement line.
 
     ``rules`` maps a statement-line name to a Column predicate over journal
-    lines (posted lines only). One scan: every line is exploded into the
-    statement lines whose predicate it meets, then summed per line and key.
+    lines (posted lines only). ``columns`` names the line columns the rules
+    read, so that only those are carried (default: every column). One scan:
+    every line is exploded into the statement lines whose predicate it meets,
+    then summed per line and key.
     """
     names = list(rules)
-    cols = sorted({c for c in lines.columns})
-    ln = dedupe(lines.where(posted()).select(*cols))
+    wanted = lines.columns if columns is None else ["id", *keys, "debit", "credit", "balance", *columns]
+    ln = dedupe(lines.where(posted()).select(*dict.fromkeys(wanted)))
     tags = F.filter(F.array(*[F.when(rules[n], F.lit(n)) for n in names]), lambda x: x.isNotNull())
     ex = ln.select(*keys, "debit", "credit", "balance", F.explode(tags).alias("statement_line"))
     return ex.groupBy("statement_line", *keys).agg(

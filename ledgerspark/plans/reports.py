@@ -85,7 +85,8 @@ def statement_line_totals(spark, location, rules=None) -> DataFrame:
             "cash_movements": F.coalesce("_cash", F.lit(False)) & (F.year("date") == d.YEAR),
             "unit_tagged": acc.isNotNull() & F.col("operating_unit_id").isNotNull() & (F.year("date") == d.YEAR),
         }
-        return gl.statement_line_totals(lines, rules)
+        return gl.statement_line_totals(lines, rules, columns=["date", "tax_ids", "operating_unit_id", "account_id",
+                                                               "_inc", "_exp", "_cash"])
     return gl.statement_line_totals(L.lines, rules)
 
 

@@ -199,3 +199,14 @@ def test_clearing_is_idempotent_and_balances_units(spark, small):
     per_unit = posted.join(cleared, "move_id", "left_semi").where(F.col("operating_unit_id").isNotNull()).groupBy(
         "move_id", "operating_unit_id").agg(F.sum("balance").alias("b"))
     assert per_unit.where("b != 0").count() == 0
+
+
+def test_statement_lines_same_with_column_list(spark, small):
+    from ledgerspark.operators import general_ledger as gl
+    from tests.frames import spark_rows
+    L = Ledger(spark, small)
+    rules = {"revenue_2023": (F.col("account_id").isin(4000, 219, 119)) | (F.year("date") == 2023),
+             "tagged": F.size("tax_ids") > 0}
+    a = gl.statement_line_totals(L.lines, rules)
+    b = gl.statement_line_totals(L.lines, rules, columns=["account_id", "date", "tax_ids"])
+    assert spark_rows(a, a.columns) == spark_rows(b, b.columns)
