@@ -16,7 +16,7 @@ from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
 from ledgerspark.operators import budget, checks, posting
 from ledgerspark.plans import defaults as d
-from ledgerspark.sources.ledger import Ledger
+from ledgerspark.sources.ledger import open_ledger
 from ledgerspark.sources.load import CLEAN_COLUMNS, validate_lines
 from ledgerspark.sources.tables import (read_by_company_year, scratch_folder, table_exists,
                                         with_partition_columns, write_by_company_year)
@@ -33,7 +33,7 @@ def load_ledger(spark: SparkSession, location: str, out_dir: str | None = None)
     returns the clean table as stored.
     """
     out = out_dir or scratch_folder(spark, "ledger")
-    L = Ledger(spark, location)
+    L = open_ledger(spark, location)
     checked = validate_lines(L.lines, L.moves, L.accounts).persist()
     good = checked.where(F.size("broken_rules") == 0).select(*CLEAN_COLUMNS)
     bad = checked.where(F.size("broken_rules") > 0)
@@ -60,7 +60,7 @@ def write_ledger_partitioned(spark: SparkSession, location: str, out_dir: str |
     and year of the input.
     """
     target = out_dir or scratch_folder(spark, "ledger_partitioned")
-    lines = dedupe(Ledger(spark, location).lines)
+    lines = dedupe(open_ledger(spark, location).lines)
     write_by_company_year(lines, target)
     write_by_company_year(lines.where(F.year("date") == d.YEAR), target)
     stored = read_by_company_year(spark, target, schemas.MOVE_LINES)
@@ -107,7 +107,7 @@ def upsert_ledger_incremental(spark: SparkSession, location: str, cutoffs=d.UPSE
     """
     root = out_dir or scratch_folder(spark, "ledger_incremental")
     target, state = f"{root}/table", f"{root}/state"
-    raw = Ledger(spark, location).lines
+    raw = open_ledger(spark, location).lines
     done = None
     if table_exists(spark, state, _STATE):
         row = spark.read.schema(_STATE).parquet(state).agg(F.max("last_cutoff")).first()
@@ -135,7 +135,7 @@ def post_entries_batch(spark: SparkSession, location: str, out_dir: str | None =
     ``out_dir``; returns the posted table as stored.
     """
     out = out_dir or scratch_folder(spark, "posted")
-    L = Ledger(spark, location)
+    L = open_ledger(spark, location)
     posted, rejects = posting.post_entries(L.lines, L.moves, L.companies)
     posted.write.mode("overwrite").parquet(f"{out}/posted")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
@@ -151,6 +151,6 @@ def post_entries_batch(spark: SparkSession, location: str, out_dir: str | None =
 def budget_report(spark: SparkSession, location: str, now=d.NOW, out_dir: str | None = None) -> DataFrame:
     """Per budget line: planned, actual, theoretical at ``now`` and achievement; written as a table."""
     out = out_dir or scratch_folder(spark, "budget_report")
-    L = Ledger(spark, location)
+    L = open_ledger(spark, location)
     budget.budget_report(L.budget_lines, L.analytic_lines, now).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -6,8 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ledgerspark import schemas
+from ledgerspark.functions.dates import as_date
 from ledgerspark.functions.lines import mark_unique
+from ledgerspark.sources.tables import read_by_company_year
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -25,13 +29,20 @@ class Ledger:
     sort-merge join otherwise. That is the size check for every join here.
     """
 
-    def __init__(self, spark: SparkSession, location: str, unique_rows: bool = False):
+    def __init__(self, spark: SparkSession, location: str, unique_rows: bool = False,
+                 lines_table: str | None = None):
         """``unique_rows=True`` declares that the fact tables hold no repeated
         rows (for example the clean ledger written by ``load_ledger``), so
-        operators drop no copies and save a shuffle."""
+        operators drop no copies and save a shuffle.
+
+        ``lines_table`` reads journal lines from a table partitioned by
+        company and year (as written by ``write_ledger_partitioned``) instead
+        of ``<location>/move_lines.parquet``; ``lines_between`` then prunes
+        the years a report cannot touch."""
         self.spark = spark
         self.location = location
         self.unique_rows = unique_rows
+        self.lines_table = lines_table
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
@@ -44,9 +55,28 @@ class Ledger:
         Operators filter and project first and then drop the copies, so that
         predicates reach the scan (see ``functions.lines.dedupe``).
         """
-        lines = self.raw("move_lines")
+        if self.lines_table:
+            lines = read_by_company_year(self.spark, self.lines_table, schemas.MOVE_LINES)
+        else:
+            lines = self.raw("move_lines")
         return mark_unique(lines) if self.unique_rows else lines
 
+    def lines_between(self, date_from=None, date_to=None) -> DataFrame:
+        """Journal lines, narrowed to the years ``[date_from, date_to]`` can touch.
+
+        On a year-partitioned line table this adds ``year`` bounds, which Spark
+        turns into partition pruning (it cannot derive them from a date
+        predicate); otherwise it returns the lines unchanged. Either bound may
+        be absent. Operators still apply their exact date tests.
+        """
+        ln = self.lines
+        if "year" in ln.columns:
+            if date_from is not None:
+                ln = ln.where(F.col("year") >= as_date(date_from).year)
+            if date_to is not None:
+                ln = ln.where(F.col("year") <= as_date(date_to).year)
+        return ln
+
     @cached_property
     def moves(self) -> DataFrame:
         return self.raw("moves")
@@ -96,3 +126,8 @@ class Ledger:
     @cached_property
     def budget_lines(self) -> DataFrame:
         return self._master("budget_lines")
+
+
+def open_ledger(spark: SparkSession, location) -> Ledger:
+    """A ``Ledger`` for a folder, or the given ``Ledger`` itself (to pass options to a ready-made job)."""
+    return location if isinstance(location, Ledger) else Ledger(spark, location)

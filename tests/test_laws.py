@@ -210,3 +210,21 @@ def test_statement_lines_same_with_column_list(spark, small):
     a = gl.statement_line_totals(L.lines, rules)
     b = gl.statement_line_totals(L.lines, rules, columns=["account_id", "date", "tax_ids"])
     assert spark_rows(a, a.columns) == spark_rows(b, b.columns)
+
+
+def test_year_partitioned_lines_prune_and_agree(spark, small, tmp_path):
+    import contextlib
+    import io
+
+    from ledgerspark.plans import storage
+    from tests.frames import spark_rows
+    table_dir = str(tmp_path / "lines")
+    storage.write_ledger_partitioned(spark, small, out_dir=table_dir)
+    L = Ledger(spark, small, lines_table=table_dir, unique_rows=True)
+    for job in (reports.general_ledger_report, reports.consolidated_journals, reports.aged_partner_balance):
+        a, b = job(spark, small), job(spark, L)
+        assert spark_rows(a, a.columns) == spark_rows(b, b.columns), job.__name__
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        reports.consolidated_journals(spark, L).explain()
+    assert "PartitionFilters: [isnotnull(year" in out.getvalue() and "year#" in out.getvalue()
