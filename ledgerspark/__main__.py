@@ -1,7 +1,7 @@
 """Run one ready-made job from the command line and write its result.
 
     spark-submit --py-files ledgerspark.zip -m ledgerspark JOB LEDGER_FOLDER OUTPUT_FOLDER \\
-        [--param name=value ...] [--format parquet|csv|json]
+        [--param name=value ...] [--format parquet|csv|json] [--unique-rows] [--lines-table PATH]
 
 Parameter values are read as JSON when they parse (numbers, lists, null),
 else as text; dates are given as ISO text. Without OUTPUT_FOLDER ('-'), the
@@ -15,6 +15,7 @@ import json
 
 from ledgerspark.plans import operations, reports, storage
 from ledgerspark.session import get_session
+from ledgerspark.sources.ledger import Ledger
 
 MODULES = (reports, operations, storage)
 
@@ -41,13 +42,16 @@ def main(argv=None) -> None:
     ap.add_argument("output", nargs="?", default="-")
     ap.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     ap.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    ap.add_argument("--unique-rows", action="store_true", help="the fact tables hold no repeated rows")
+    ap.add_argument("--lines-table", help="journal lines from a company/year partitioned table")
     args = ap.parse_args(argv)
     params = {}
     for p in args.param:
         name, _, text = p.partition("=")
         params[name] = _value(text)
     spark = get_session()
-    df = find_job(args.job)(spark, args.ledger, **params)
+    ledger = Ledger(spark, args.ledger, unique_rows=args.unique_rows, lines_table=args.lines_table)
+    df = find_job(args.job)(spark, ledger, **params)
     if args.output == "-":
         df.show(50, truncate=False)
     else:
