@@ -2,14 +2,14 @@
 
 import pytest
 
-from ledgerspark.plans import operations, reports
+from ledgerspark.plans import operations, reports, storage
 from ledgerspark.plans.sql import names, reference_sql
 from tests.conftest import duck
 from tests.frames import assert_same
 
 
 def job(name):
-    for mod in (reports, operations):
+    for mod in (reports, operations, storage):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
