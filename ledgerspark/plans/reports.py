@@ -64,30 +64,32 @@ def trial_balance(spark, location, date_from=d.DATE_FROM, date_to=d.DATE_TO, dis
     return gl.trial_balance(L.lines_between(None, date_to), L.accounts, date_from, date_to, display)
 
 
-def statement_line_totals(spark, location, rules=None) -> DataFrame:
-    """Statement lines defined as predicates; the default layout is a small income statement."""
-    L = open_ledger(spark, location)
-    if rules is None:
-        acc = F.col("account_id")
-        income = L.accounts.where(F.col("internal_group") == "income").select("id")
-        expense = L.accounts.where(F.col("internal_group") == "expense").select("id")
-        cash = L.accounts.where(F.col("internal_type") == "liquidity").select("id")
-        lines = L.lines.join(income.select(F.col("id").alias("account_id"), F.lit(True).alias("_inc")),
-                             "account_id", "left")
-        lines = lines.join(expense.select(F.col("id").alias("account_id"), F.lit(True).alias("_exp")),
-                           "account_id", "left")
-        lines = lines.join(cash.select(F.col("id").alias("account_id"), F.lit(True).alias("_cash")),
-                           "account_id", "left")
-        rules = {
-            "revenue": F.coalesce("_inc", F.lit(False)) & (F.year("date") == d.YEAR),
-            "costs": F.coalesce("_exp", F.lit(False)) & (F.year("date") == d.YEAR),
-            "taxed_sales": F.coalesce("_inc", F.lit(False)) & (F.size("tax_ids") > 0) & (F.year("date") == d.YEAR),
-            "cash_movements": F.coalesce("_cash", F.lit(False)) & (F.year("date") == d.YEAR),
-            "unit_tagged": acc.isNotNull() & F.col("operating_unit_id").isNotNull() & (F.year("date") == d.YEAR),
-        }
-        return gl.statement_line_totals(lines, rules, columns=["date", "tax_ids", "operating_unit_id", "account_id",
-                                                               "_inc", "_exp", "_cash"])
-    return gl.statement_line_totals(L.lines, rules)
+def statement_line_totals(spark, location, rules=None, year=d.YEAR) -> DataFrame:
+    """Statement lines defined as predicates; the default layout is a small income statement of ``year``.
+
+    Default lines: revenue and costs (income and expense accounts), taxed
+    sales (revenue lines with taxes), cash movements (liquidity accounts) and
+    unit-tagged lines, all dated in ``year``. Custom ``rules`` are Column
+    predicates over journal lines.
+    """
+    L = open_ledger(spark, location)
+    if rules is not None:
+        return gl.statement_line_totals(L.lines, rules)
+    kinds = L.accounts.select(F.col("id").alias("account_id"), F.col("internal_group").alias("_group"),
+                              F.col("internal_type").alias("_type"))
+    lines = L.lines_between(f"{year}-01-01", f"{year}-12-31").join(kinds, "account_id", "left")
+    in_year = F.year("date") == year
+    income, expense = F.col("_group") == "income", F.col("_group") == "expense"
+    rules = {
+        "revenue": income & in_year,
+        "costs": expense & in_year,
+        "taxed_sales": income & (F.size("tax_ids") > 0) & in_year,
+        "cash_movements": (F.col("_type") == "liquidity") & in_year,
+        "unit_tagged": F.col("account_id").isNotNull() & F.col("operating_unit_id").isNotNull() & in_year,
+    }
+    return gl.statement_line_totals(
+        lines, {k: F.coalesce(v, F.lit(False)) for k, v in rules.items()},
+        columns=["date", "tax_ids", "operating_unit_id", "account_id", "_group", "_type"])
 
 
 def financial_statement(spark, location, date_to=d.DATE_TO, comparison_date_to=d.COMPARISON_PERIODS[1][1],
