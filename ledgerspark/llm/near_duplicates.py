@@ -93,8 +93,8 @@ def _bands(bands: int, rows: int, words: int):
                 band = np.tile(np.arange(bands, dtype=np.uint64), n)
                 for row in signatures.T:
                     band = mix(band * _CELL + row)
-                some = np.repeat(np.diff(found.bounds) > 0, bands)
-                yield pd.DataFrame({"band": band.view(np.int64)[some], "node": np.repeat(nodes[part], bands)[some]})
+                some = np.diff(found.bounds) > 0
+                yield pd.DataFrame({"node": nodes[part][some], "bands": list(band.view(np.int64).reshape(n, bands)[some])})
 
     return of_batch
 
@@ -117,6 +117,8 @@ def _similarity(words: int):
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose shingle sets are at least so similar."""
+    texts = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"),
+                   "compared-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     with_texts = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
@@ -144,13 +146,13 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int
     members = stored(keyed, "members")
     nodes = members.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes, "texts")
-    # One row per different text; a repeated id keeps all its different texts.
-    texts = docs.join(nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), "text")
-    in_bands = stored(texts.mapInPandas(_bands(bands, rows, words), "band bigint, node bigint"), "bands")
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    signed = texts.where("text IS NOT NULL").mapInPandas(_bands(bands, rows, words), "node bigint, bands array<bigint>")
+    # Of equal texts only the smallest id goes on.
+    in_bands = stored(signed.join(nodes, "node", "left_semi").select("node", F.explode("bands").alias("band")), "bands")
     shared = in_bands.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
     shared = stored(in_bands.join(shared.select("band", "b"), "band"), "shared-bands")
-    pairs = shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    pairs = stored(shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
     links = stored(_links(pairs, texts, words, similarity), "links").select("a", "b")
     first = connected_components(links, "a", "b")
 
@@ -162,7 +164,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int
     grouped = stored(grouped.join(open_bands, "band"), "open-bands")
     left, right = (grouped.select("band", F.col("node").alias(n), F.col("component").alias(f"group_{n}")) for n in "ab")
     across = left.join(right, "band").where("a > b AND group_a <> group_b").select("a", "b").distinct()
-    across = across.join(pairs, ["a", "b"], "left_anti")
+    across = stored(across.join(pairs, ["a", "b"], "left_anti"), "more-pairs")
     more = stored(_links(across, texts, words, similarity), "more-links").select("a", "b")
     groups = connected_components(links.union(more), "a", "b")
 
