@@ -12,12 +12,13 @@ compared exactly.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.components import connected_components
@@ -27,6 +28,7 @@ from ledgerspark.sources.tables import stored
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
+_SKETCH, _PLANES = 256, 4  # coordinates that give some bits each to a sketch
 ROWS = 8  # 32 bands of 8 find a pair of similarity 0.8 with probability 0.997, one of 0.4 with 0.02
 
 _CELL, _SLAB, _DART, _PLACE = (np.uint64(x) for x in (
@@ -89,12 +91,15 @@ def _bands(bands: int, rows: int, words: int):
                 n, elements = len(found.bounds) - 1, window_hashes(found.hashes, start, end)
                 _, once = np.unique(elements + text.astype(np.uint64) * _SLAB, return_index=True)
                 signatures = dart_signatures(elements[once], np.ones(len(once)), text[once], n,
-                                             bands * rows).reshape(n * bands, rows)
+                                             bands * rows)
+                planes = signatures[:, :_SKETCH, None] >> np.arange(_PLANES, dtype=np.uint64) & np.uint64(1)
+                bits = np.packbits(planes.transpose(0, 2, 1).reshape(n, -1).astype(np.uint8), axis=1).view(np.int64)
                 band = np.tile(np.arange(bands, dtype=np.uint64), n)
-                for row in signatures.T:
+                for row in signatures.reshape(n * bands, rows).T:
                     band = mix(band * _CELL + row)
                 some = np.diff(found.bounds) > 0
-                yield pd.DataFrame({"node": nodes[part][some], "bands": list(band.view(np.int64).reshape(n, bands)[some])})
+                yield pd.DataFrame({"node": nodes[part][some], "bands": list(band.view(np.int64).reshape(n, bands)[some]),
+                                    "bits": list(bits[some])})
 
     return of_batch
 
@@ -117,8 +122,6 @@ def _similarity(words: int):
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose shingle sets are at least so similar."""
-    texts = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"),
-                   "compared-texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     with_texts = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
@@ -126,15 +129,34 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) ->
         F.col("similarity") >= similarity)
 
 
+def _may_link(similarity: float) -> Column:
+    """Whether the sketches of two texts leave it possible that they are similar.
+
+    A pair right at the threshold is lost with a probability of 0.00003.
+    """
+    differ = (1 - similarity) * (1 - 0.5 ** _PLANES)
+    most = _SKETCH * differ + 4 * math.sqrt(_SKETCH * differ * (1 - differ))
+    words = _SKETCH // 64
+    apart = F.lit(0)
+    for word in range(words):
+        unlike = [F.col("bits_a")[n].bitwiseXOR(F.col("bits_b")[n]) for n in range(word, words * _PLANES, words)]
+        apart = apart + F.bit_count(functools.reduce(Column.bitwiseOR, unlike))
+    return apart <= most
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, node: str) -> DataFrame:
+    """Add the ``group`` of a column of ids; an id without links is a group of its own."""
+    named = groups.select(F.col("node").alias(node), "component")
+    return rows.join(named, node, "left").withColumn("group", F.coalesce("component", node)).drop("component")
+
+
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS,
                      bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(doc_id, group_id)`` for every row of ``docs``; documents that are chained by near copies share a group.
 
     ``group_id`` is the smallest ``doc_id`` of the group. Equal texts are one
-    document with several ids. Within a shared band every text is compared
-    with the smallest id there; texts that are then still in different groups
-    are compared with each other, so no link that a band offers is lost, and a
-    large group of copies costs one comparison each and not one per pair.
+    document with several ids. No link that a band offers is lost, and a large
+    group of copies costs about one comparison each and not one per pair.
 
     A null text or one with no words has no copies and is its own group. Rows
     with a null ``doc_id`` are left out, repeated rows are returned as often
@@ -147,26 +169,39 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int
     nodes = members.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes, "texts")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
-    signed = texts.where("text IS NOT NULL").mapInPandas(_bands(bands, rows, words), "node bigint, bands array<bigint>")
+    signed = texts.where("text IS NOT NULL").mapInPandas(_bands(bands, rows, words), "node bigint, bands array<bigint>, "
+                                                                              "bits array<bigint>")
     # Of equal texts only the smallest id goes on.
-    in_bands = stored(signed.join(nodes, "node", "left_semi").select("node", F.explode("bands").alias("band")), "bands")
-    shared = in_bands.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    shared = stored(in_bands.join(shared.select("band", "b"), "band"), "shared-bands")
-    pairs = stored(shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    signed = stored(signed.join(nodes, "node", "left_semi"), "signatures")
+    in_bands = signed.select("node", F.explode("bands").alias("band"))
+    leaders = in_bands.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
+    shared = stored(in_bands.join(leaders.select("band", "b"), "band"), "shared-bands")
+    # Texts are long, so they are shuffled once, and only those that share a band are kept.
+    texts = stored(texts.hint("shuffle_merge").join(shared.select("node").distinct(), "node", "left_semi"), "compared-texts")
+
+    # First each text meets the smallest id it shares a band with, then the smallest ids of its other bands, then all that
+    # a band still holds of other groups. Texts that are in one group by then need no comparison.
+    pairs = stored(shared.where("node <> b").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")), "pairs")
     links = stored(_links(pairs, texts, words, similarity), "links").select("a", "b")
-    first = connected_components(links, "a", "b")
-
-    # What the smallest id of a band did not link is compared across the groups found so far.
-    grouped = shared.select("band", "node").join(first, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    open_bands = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("band")
-    grouped = stored(grouped.join(open_bands, "band"), "open-bands")
-    left, right = (grouped.select("band", F.col("node").alias(n), F.col("component").alias(f"group_{n}")) for n in "ab")
-    across = left.join(right, "band").where("a > b AND group_a <> group_b").select("a", "b").distinct()
-    across = stored(across.join(pairs, ["a", "b"], "left_anti"), "more-pairs")
-    more = stored(_links(across, texts, words, similarity), "more-links").select("a", "b")
-    groups = connected_components(links.union(more), "a", "b")
+    groups = stored(connected_components(links, "a", "b"), "groups")
+    for among_leaders in (True, False):
+        grouped = _with_group(shared, groups, "node")
+        several = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        grouped = stored(grouped.join(several.select("band"), "band"), "open-bands")
+        if among_leaders:
+            left = grouped.select(F.col("node").alias("a"), F.col("group").alias("group_a"), "b").distinct()
+            more = _with_group(left, groups, "b").withColumnRenamed("group", "group_b")
+        else:
+            sketched = grouped.join(signed.select("node", "bits"), "node")
+            left, right = (sketched.select("band", F.col("node").alias(n), F.col("group").alias(f"group_{n}"),
+                                           F.col("bits").alias(f"bits_{n}")) for n in "ab")
+            more = left.join(right, "band").where("a > b AND group_a <> group_b").where(_may_link(similarity))
+        more = more.where("group_a <> group_b").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
+        more = stored(more, "more-pairs")
+        if more.isEmpty():
+            continue
+        links = links.union(stored(_links(more, texts, words, similarity), "more-links").select("a", "b"))
+        pairs, groups = pairs.union(more), stored(connected_components(links, "a", "b"), "groups")
 
     final = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("group_id"))
     return members.join(final, "digest", "left").select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))

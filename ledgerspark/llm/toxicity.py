@@ -85,12 +85,12 @@ def fit(texts: list[bytes], toxic: np.ndarray, features: int = FEATURES, steps:
     """Fit sentence weights to document labels (0 or 1).
 
     Features are those whose share of documents differs most between the
-    labels, for its standard error. With no labelled text, or one label only, the
-    model gives every document the same score.
+    labels, for its standard error. Where all documents are toxic, the model
+    says so of any text, and where none is or there are no labels, of none.
     """
     toxic = np.asarray(toxic, np.float64)
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
+    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 30.0 if len(toxic) and toxic.all() else -30.0)
     if not 0 < toxic.sum() < len(toxic):
         return nothing
     # First the features, from the documents that have them; then where the chosen ones stand.
