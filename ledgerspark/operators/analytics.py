@@ -78,15 +78,17 @@ def late_line_restatement(lines: DataFrame, cutoff) -> DataFrame:
 
 
 def expected_pay_date_forecast(lines: DataFrame, moves: DataFrame, partials: DataFrame, accounts: DataFrame,
-                               as_of, min_history: int = 3, accuracy: int = 1_000) -> DataFrame:
+                               as_of, prior_invoices: int = 3, accuracy: int = 1_000) -> DataFrame:
     """Expected payment date of every open receivable item as of a date.
 
     The model is learned from invoices fully paid by ``as_of``: the median
-    number of days from invoice date to last payment, per partner when the
-    partner has at least ``min_history`` paid invoices, else per company. An
-    open item is expected to be paid that many days after its own date, and
-    never before ``as_of``; items with no history at all fall back to their
-    due date. ``basis`` says which estimate was used.
+    number of days from invoice date to last payment, per partner and per
+    company. A partner's own median counts as many times as it has paid
+    invoices, the company's ``prior_invoices`` times, so the estimate moves
+    smoothly to the partner's as its history grows. An open item is expected
+    to be paid that many days after its own date, and never before ``as_of``;
+    items of a company with no history fall back to their due date. ``basis``
+    says whether the partner had a history.
     """
     d = as_date(as_of)
     paid = paid_invoice_lines(lines, moves, partials).where(F.col("_paid") <= F.lit(d))
@@ -97,9 +99,9 @@ def expected_pay_date_forecast(lines: DataFrame, moves: DataFrame, partials: Dat
     by_company = paid.groupBy("company_id").agg(q.alias("_c_days"))
     items = residual_lines(lines, accounts, partials, d, ["receivable"]).where(F.col("residual") > 0)
     items = items.join(by_partner, ["company_id", "partner_id"], "left").join(by_company, "company_id", "left")
-    use_partner = F.col("_p_n") >= min_history
-    days = F.when(use_partner, F.col("_p_days")).otherwise(F.col("_c_days"))
-    basis = F.when(use_partner, "partner").when(F.col("_c_days").isNotNull(), "company").otherwise("due_date")
+    own = F.coalesce("_p_n", F.lit(0))
+    days = F.round((own * F.coalesce("_p_days", F.lit(0)) + prior_invoices * F.col("_c_days")) / (own + prior_invoices))
+    basis = F.when(own > 0, "partner").when(F.col("_c_days").isNotNull(), "company").otherwise("due_date")
     due = F.coalesce("date_maturity", "date")
     guess = F.when(days.isNotNull(), F.date_add("date", days.cast("int"))).otherwise(due)
     return items.select("id", "company_id", "partner_id", "date", due.alias("due_date"), "residual",

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.session import checkpoint_dir
+from ledgerspark.sources.tables import stored
 
 
 STOCKABLE = ("product", "consu")
@@ -146,17 +146,16 @@ def procurement_groups(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
                      F.col("group_id").isNull().alias("created"))
 
 
-def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_moves: DataFrame,
-                              max_depth: int = 32) -> DataFrame:
+def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_moves: DataFrame) -> DataFrame:
     """The branch of every document that follows from a sale order.
 
     The order's branch goes to its invoice and procurement group, to the
     moves of its lines, then along chained moves (a move pushed from another
-    takes its origin's branch) and to their pickings. The chain is followed
-    level by level with equi-joins; each new level is checkpointed to the
-    shared folder, so lineage stays one level deep and a lost executor costs
-    one level. ``max_depth`` bounds the walk and moves already reached are not
-    walked again, so a cycle cannot loop. Returns (document, document_id, branch_id).
+    takes its origin's branch) and to their pickings. Every open move looks
+    twice as far back in each round, so a chain of any length takes a
+    logarithmic number of rounds, each written to the shared checkpoint
+    folder. Moves that lead to no order, as in a cycle, get no branch.
+    Returns (document, document_id, branch_id).
     """
     so = orders.where(F.col("kind") == "sale").select(F.col("id").alias("order_id"), "branch_id")
     lines = order_lines.select(F.col("id").alias("order_line_id"), "order_id")
@@ -164,20 +163,21 @@ def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_m
         F.col("id").alias("move_id"), "branch_id")
     chain = stock_moves.where(F.col("origin_move_id").isNotNull()).select(
         F.col("id").alias("child"), F.col("origin_move_id").alias("move_id"))
-    checkpoint_dir(orders.sparkSession)
-    frontier = first.checkpoint()
-    levels, seen = [frontier], frontier.select("move_id")
-    for _ in range(max_depth):
-        nxt = frontier.join(chain, "move_id").select(F.col("child").alias("move_id"), "branch_id")
-        nxt = nxt.join(seen, "move_id", "left_anti").checkpoint()
-        if nxt.isEmpty():
+    known = stored(first, "branch-moves")
+    waiting = chain.select(F.col("child").alias("move_id"), F.col("move_id").alias("origin")).join(
+        known, "move_id", "left_anti")
+    while True:
+        waiting = stored(waiting, "waiting-moves")
+        reached = waiting.join(known.select(F.col("move_id").alias("origin"), "branch_id"), "origin").select(
+            "move_id", "branch_id")
+        reached = stored(reached, "branch-moves")
+        if reached.isEmpty():
             break
-        levels.append(nxt)
-        seen = seen.unionByName(nxt.select("move_id"))
-        frontier = nxt
-    moves = levels[0]
-    for level in levels[1:]:
-        moves = moves.unionByName(level)
+        known = known.unionByName(reached)
+        further = waiting.select(F.col("move_id").alias("origin"), F.col("origin").alias("_next"))
+        waiting = waiting.join(reached, "move_id", "left_anti").join(further, "origin").select(
+            "move_id", F.col("_next").alias("origin"))
+    moves = known
     picks = stock_moves.where(F.col("picking_id").isNotNull()).select(F.col("id").alias("move_id"), "picking_id").join(
         moves, "move_id").groupBy("picking_id").agg(F.min("branch_id").alias("branch_id"))
     docs = [

@@ -8,41 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.components import connected_components
 from ledgerspark.functions.running import running_total
 from ledgerspark.operators.ageing import residual_lines
-from ledgerspark.session import checkpoint_dir
 
 
-def reconcile_groups(partials: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Connected components of the partial-reconciliation graph.
-
-    Minimum-label propagation with pointer jumping: every round each line
-    takes the smallest label among itself and its neighbours, then the label
-    of its label. Labels only decrease and stay inside the component, so the
-    fixed point labels every line with the smallest id of its cluster; pointer
-    jumping makes the number of rounds logarithmic in the cluster diameter.
-    Each round's labels are checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor recomputes one round only.
-    """
-    spark = partials.sparkSession
-    checkpoint_dir(spark)
-    e = partials.select(F.col("debit_move_id").alias("a"), F.col("credit_move_id").alias("b"))
-    edges = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")).withColumnRenamed(
-        "a", "v").checkpoint()
-    for _ in range(max_rounds):
-        hop = edges.join(labels.withColumnRenamed("v", "a"), "a").groupBy(F.col("b").alias("v")).agg(
-            F.min("label").alias("_n"))
-        step = labels.join(hop, "v", "left").select("v", F.least("label", F.coalesce("_n", "label")).alias("label"))
-        jump = step.join(step.select(F.col("v").alias("label"), F.col("label").alias("_l2")), "label", "left")
-        new = jump.select("v", F.least("label", F.coalesce("_l2", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"reconciliation clusters did not converge in {max_rounds} rounds")
+def reconcile_groups(partials: DataFrame) -> DataFrame:
+    """Connected components of the partial-reconciliation graph, each named by its smallest line id."""
+    labels = connected_components(partials, "debit_move_id", "credit_move_id").select(
+        F.col("node").alias("v"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("v").alias("line_id"), F.col("label").alias("group_id"),
                                               "group_size")

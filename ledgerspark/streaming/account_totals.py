@@ -1,11 +1,10 @@
 """Monthly account totals kept current while journal lines stream in.
 
-Repeated rows of one line id are dropped across batches with a watermark on
-``create_date``: copies share their creation time, so they meet within the
-watermark and the deduplication state stays bounded. Totals are keyed by the
-month of the line's *date*, which has no watermark, so a line created months
-after its date still updates its own month. The aggregation state holds one
-row per company, account and month, so complete output stays small.
+Repeated rows of one line id are dropped across all batches, however far apart
+they arrive: the ids received so far are kept as state, spread over the tasks
+and on disk. There is no watermark, so no late line is lost, and a line created
+months after its date still updates its own month. The aggregation state holds
+one row per company, account and month, so complete output stays small.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.lines import posted
 
 
-def month_totals(lines: DataFrame, dedupe_delay: str = "1 day") -> DataFrame:
+def month_totals(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: debit, credit, balance and line count per company, account and month."""
-    ln = (lines.where(posted()).withColumn("_created", F.col("create_date").cast("timestamp"))
-          .withWatermark("_created", dedupe_delay).dropDuplicatesWithinWatermark(["id"]))
+    ln = lines.where(posted()).select("id", "company_id", "account_id", "date", "debit", "credit", "balance").dropDuplicates(["id"])
     return ln.groupBy("company_id", "account_id", month_start("date").alias("month")).agg(
         F.sum("debit").cast("decimal(18,2)").alias("debit"), F.sum("credit").cast("decimal(18,2)").alias("credit"),
         F.sum("balance").cast("decimal(18,2)").alias("balance"), F.count("*").alias("line_count"))

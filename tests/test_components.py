@@ -23,3 +23,11 @@ def test_odd_edges(spark):
     got, _ = components(spark, [(1, 2), (2, 1), (1, 2), (7, 7), (5, None), (None, None), (9, 8), (8, 10)])
     assert got == {1: 1, 2: 1, 7: 7, 8: 8, 9: 8, 10: 8}
     assert components(spark, [])[0] == {}
+
+
+def test_company_tree_of_any_depth_and_with_a_cycle(spark):
+    from ledgerspark.functions.tree import descendants
+    chain = spark.createDataFrame([(i, i - 1 if i > 1 else None) for i in range(1, 131)], "id bigint, parent_id bigint")
+    assert descendants(chain).count() == 130 * 131 // 2
+    cycle = spark.createDataFrame([(1, 2), (2, 1), (3, 2)] + [(i, None) for i in range(4, 121)], "id bigint, parent_id bigint")
+    assert descendants(cycle).where("ancestor_id <> descendant_id").count() == 4

@@ -61,6 +61,15 @@ def test_branch_follows_pushed_moves(spark):
     assert ("stock_move", 4) not in out and out[("invoice", 1)] == 4
 
 
+def test_branch_follows_a_long_chain_and_leaves_a_cycle(spark):
+    orders = spark.createDataFrame([(1, "sale", "sale", 1, 4, 1, 9, 9, "direct", None)], ORDER)
+    lines = spark.createDataFrame([(11, 1, 5, "product", D("1"), 1, 1, False)], LINE)
+    links = [(1, 11, None)] + [(i, None, i - 1) for i in range(2, 42)] + [(50, None, 51), (51, None, 50), (52, None, 51)]
+    moves = spark.createDataFrame([(*link, None, None, "done", "customer", False, D("1"), 1) for link in links], MOVE)
+    out = fulfilment.propagate_document_branch(orders, lines, moves).where("document = 'stock_move'").collect()
+    assert sorted((r["document_id"], r["branch_id"]) for r in out) == [(i, 4) for i in range(1, 42)]
+
+
 def test_routing_and_rejects(spark):
     orders = spark.createDataFrame([(1, "sale", "sale", 1, None, 1, 9, 9, "direct", None),
                                     (2, "purchase", "purchase", 1, 3, 1, 9, 9, "direct", None),

@@ -135,7 +135,7 @@ def test_forecast_beats_due_date_on_held_out_invoices(spark, small):
     assert j, "no held-out invoices"
     model = sum(abs((r["expected_pay_date"] - r["_paid"]).days) for r in j) / len(j)
     naive = sum(abs((max(r["due_date"], cutoff) - r["_paid"]).days) for r in j) / len(j)
-    assert model <= naive * 1.25
+    assert model < naive
 
 
 def test_unique_rows_mark_skips_the_copy_shuffle(spark, small, tmp_path):
