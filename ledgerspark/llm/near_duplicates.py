@@ -98,6 +98,8 @@ def _bands(bands: int, rows: int, words: int):
                 for row in signatures.reshape(n * bands, rows).T:
                     band = mix(band * _CELL + row)
                 some = np.diff(found.bounds) > 0
+                if not some.any():
+                    continue
                 yield pd.DataFrame({"node": nodes[part][some], "bands": list(band.view(np.int64).reshape(n, bands)[some]),
                                     "bits": list(bits[some])})
 
