@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-_CONTROL = re.compile(r"\\|<(?=/?s>)|\[(?=/?INST\])")
+_CONTROL = ("<s>", "</s>", "[INST]", "[/INST]")
 _TURN = re.compile(r"<s>\[INST\](.*?)\[/INST\](.*?)</s>", re.DOTALL)
 _PROBE = "\x02text\x03"
 LONG = 64  # turns after which the prefix is shortened
@@ -27,11 +27,14 @@ LONG = 64  # turns after which the prefix is shortened
 
 def escape(text: str) -> str:
     """Text without control strings, from which ``unescape`` gets the original back."""
-    return _CONTROL.sub(lambda m: "\\\\" if m[0] == "\\" else m[0] + "\\", text)
+    text = text.replace("\\", "\\\\")
+    for control in _CONTROL:
+        text = text.replace(control, control[0] + "\\" + control[1:])
+    return text
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(\\?)", r"\1", text)
+    return re.sub(r"\\(\\?)", r"\1", text) if "\\" in text else text
 
 
 def instruct_template(turns: list[Turn]) -> str:
