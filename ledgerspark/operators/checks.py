@@ -97,4 +97,4 @@ def check_location_branch(warehouses: DataFrame, locations: DataFrame, tills: Da
         loc, F.col("stock_location_id") == F.col("location_id"))
     t_bad = t.where(~F.col("branch_id").eqNullSafe(F.col("_lb"))).select("id")
     return _violations(w_bad, "warehouse_location_branch", "warehouses").unionByName(
-        _violations(t_bad, "till_location_branch", "pos_configs"))
+        _violations(t_bad, "till_location_branch", "tills"))

@@ -175,17 +175,22 @@ def gl_detail(lines: DataFrame, account_ids: Sequence[int], date_from, date_to,
         & (F.col("date") >= F.lit(as_date(date_from))) & (F.col("date") <= F.lit(as_date(date_to)))
     ).select("id", "date", "move_name", "account_id", "journal_id", "partner_id", "name", "debit",
              "credit", "balance", "amount_currency", "matching_number"))
-    return page(ln, [F.col("date"), F.col("id")], offset, limit)
+    return page(ln, offset, limit)
 
 
-def page(df: DataFrame, order: list[Column], offset: int = 0, limit: int | None = None) -> DataFrame:
-    """Rows ``offset+1 .. offset+limit`` of a total order (all after ``offset`` without limit)."""
-    out = df.orderBy(*order)
-    if offset:
-        out = out.offset(offset)
-    if limit is not None:
-        out = out.limit(limit)
-    return out
+def page(df: DataFrame, offset: int = 0, limit: int | None = None, block_size: int = 100_000) -> DataFrame:
+    """Rows ``offset+1 .. offset+limit`` in the order of date and id (all after ``offset`` without limit).
+
+    Without a limit, rows are numbered blockwise and filtered by position, so
+    that what follows the offset is never gathered in one task.
+    """
+    if offset and limit is None:
+        df = running_total(df.withColumn("_one", F.lit(1)), [],
+                           {"_b_date": F.col("date"), "_b_id": F.floor(F.col("id") / block_size)},
+                           [F.col("date"), F.col("id")], "_one", "_position")
+        df = df.where(F.col("_position") > offset).drop("_one", "_position")
+    out = df.orderBy("date", "id")
+    return out if limit is None else out.offset(offset).limit(limit)
 
 
 def gl_running_balance(lines: DataFrame, accounts: DataFrame, date_from, date_to,

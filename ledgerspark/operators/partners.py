@@ -55,7 +55,7 @@ def partner_detail(lines: DataFrame, accounts: DataFrame, partner_ids: Sequence[
                       & (F.col("date") >= F.lit(as_date(date_from))))
     ln = partner_lines(src, accounts, ["partner_id", "date", "move_name", "account_id", "journal_id",
                                        "name", "debit", "credit", "balance", "matching_number"], date_to)
-    return page(ln, [F.col("date"), F.col("id")], offset, limit)
+    return page(ln, offset, limit)
 
 
 def partnerless_match_rows(lines: DataFrame, accounts: DataFrame, partials: DataFrame,

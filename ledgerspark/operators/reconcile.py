@@ -5,12 +5,13 @@ A partial reconciliation is an edge between a debit line and a credit line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.components import connected_components
 from ledgerspark.functions.running import running_total
 from ledgerspark.operators.ageing import residual_lines
+from ledgerspark.sources.tables import stored
 
 
 def reconcile_groups(partials: DataFrame) -> DataFrame:
@@ -29,11 +30,12 @@ def fifo_match_open_items(lines: DataFrame, accounts: DataFrame, partials: DataF
     Within each company, account and partner, debit items (positive residual)
     and credit items (negative residual, by size) are laid end to end in
     (date, id) order; every debit and credit whose intervals overlap yields a
-    new partial of the overlap. Cumulative positions are computed blockwise
-    (see ``running_total``). The overlap join is an equi-join on the group and
-    a position bucket of the group's average item size, each pair counted in
-    the bucket where its overlap starts, so no group compares all its debits
-    with all its credits.
+    new partial of the overlap.
+
+    The ends of both sides cut the group's axis into pieces. A piece belongs to
+    the next debit and the next credit that end at or after it, so there are no
+    more pieces than items, whatever their sizes. Pieces are range-partitioned,
+    and each task learns from a small table what ends next in later ones.
     """
     keys = ["company_id", "account_id", "partner_id"]
     r = residual_lines(lines, accounts, partials, None, ["receivable"])
@@ -43,19 +45,22 @@ def fifo_match_open_items(lines: DataFrame, accounts: DataFrame, partials: DataF
     pos = running_total(items, keys + ["side"],
                         {"_bd": F.col("date"), "_bi": F.floor(F.col("id") / block_size)},
                         [F.col("date"), F.col("id")], "size", "end")
-    pos = pos.withColumn("start", F.col("end") - F.col("size"))
-    stats = pos.groupBy(*keys).agg(
-        (F.sum("size") / F.count("*")).cast("decimal(38,6)").alias("_w"),
-        F.count_distinct("side").alias("_sides"))
-    pos = pos.join(stats.where(F.col("_sides") == 2), keys)
-    bucket = lambda c: F.floor(F.col(c) / F.col("_w")).cast("bigint")
-    pos = pos.withColumn("_bucket", F.explode(F.sequence(bucket("start"), bucket("end"))))
-    d = pos.where(F.col("side") == "d").select(*keys, "_bucket", "_w", F.col("id").alias("debit_move_id"),
-                                                F.col("start").alias("_ds"), F.col("end").alias("_de"))
-    c = pos.where(F.col("side") == "c").select(*keys, "_bucket", F.col("id").alias("credit_move_id"),
-                                                F.col("start").alias("_cs"), F.col("end").alias("_ce"))
-    pairs = d.join(c, keys + ["_bucket"])
-    lo, hi = F.greatest("_ds", "_cs"), F.least("_de", "_ce")
-    own = F.floor(lo / F.col("_w")).cast("bigint") == F.col("_bucket")
-    return pairs.where((hi > lo) & own).select(
-        "debit_move_id", "credit_move_id", (hi - lo).cast("decimal(18,2)").alias("amount"))
+    sides = {"debit": F.when(F.col("side") == "d", F.col("id")), "credit": F.when(F.col("side") == "c", F.col("id"))}
+    cuts = pos.groupBy(*keys, "end").agg(*(F.max(own).alias(side) for side, own in sides.items()))
+    # Sorting samples its input first, so the cuts are written before and after.
+    cuts = stored(stored(cuts, "cuts").repartitionByRange(*keys, "end").withColumn("_block", F.spark_partition_id()), "blocks")
+
+    blocks = cuts.groupBy(*keys, "_block").agg(F.max("end").alias("_last"), *(
+        F.min(F.when(F.col(side).isNotNull(), F.struct("end", side)))[side].alias(f"_{side}") for side in sides))
+    in_order = Window.partitionBy(*keys).orderBy("_block")
+    earlier, later = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    blocks = blocks.select(*keys, "_block", F.max("_last").over(earlier).alias("_before"), *(
+        F.first(f"_{side}", True).over(later).alias(f"_later_{side}") for side in sides))
+
+    within = Window.partitionBy(*keys, "_block").orderBy("end")
+    onwards = within.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    start = F.coalesce(F.lag("end").over(within), F.col("_before"), F.lit(0))
+    pieces = cuts.join(blocks, [*keys, "_block"]).select(
+        *(F.coalesce(F.first(side, True).over(onwards), f"_later_{side}").alias(f"{side}_move_id") for side in sides),
+        (F.col("end") - start).cast("decimal(18,2)").alias("amount"))
+    return pieces.where("debit_move_id IS NOT NULL AND credit_move_id IS NOT NULL")

@@ -130,6 +130,11 @@ def check_master_data(spark, location) -> DataFrame:
     return checks.check_master_data(L.units, L.companies, L.budget_lines)
 
 
+def check_location_branch(spark, location) -> DataFrame:
+    L = open_ledger(spark, location)
+    return checks.check_location_branch(L.raw("warehouses"), L.raw("stock_locations"), L.raw("tills"))
+
+
 def reconcile_groups(spark, location) -> DataFrame:
     return reconcile.reconcile_groups(open_ledger(spark, location).partials)
 

@@ -104,6 +104,20 @@ ANALYTIC_LINES = _struct(
 )
 
 # Table name -> declared schema, for every table the library reads.
+WAREHOUSES = _struct(
+    ("id", ID), ("code", T.StringType()), ("name", T.StringType()), ("company_id", ID), ("branch_id", ID),
+    ("input_location_id", ID), ("stock_location_id", ID), ("output_location_id", ID),
+)
+
+STOCK_LOCATIONS = _struct(
+    ("id", ID), ("name", T.StringType()), ("usage", T.StringType()), ("company_id", ID), ("branch_id", ID),
+)
+
+TILLS = _struct(
+    ("id", ID), ("name", T.StringType()), ("company_id", ID), ("branch_id", ID), ("stock_location_id", ID),
+    ("journal_id", ID),
+)
+
 TABLES = {
     "companies": COMPANIES,
     "branches": BRANCHES,
@@ -117,6 +131,9 @@ TABLES = {
     "move_lines": MOVE_LINES,
     "partial_reconciles": PARTIAL_RECONCILES,
     "analytic_lines": ANALYTIC_LINES,
+    "warehouses": WAREHOUSES,
+    "stock_locations": STOCK_LOCATIONS,
+    "tills": TILLS,
 }
 
 # Master tables have a fixed, small size and are safe to broadcast.

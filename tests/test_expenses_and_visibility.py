@@ -45,7 +45,7 @@ def test_location_branch_check(spark):
     tills = spark.createDataFrame([(7, 1, 12), (8, 2, 12)], "id bigint, branch_id bigint, stock_location_id bigint")
     out = checks.check_location_branch(wh, loc, tills)
     assert sorted(tuple(r) for r in out.collect()) == [
-        ("till_location_branch", "pos_configs", 8), ("warehouse_location_branch", "warehouses", 2)]
+        ("till_location_branch", "tills", 8), ("warehouse_location_branch", "warehouses", 2)]
 
 
 def test_till_branch_reaches_every_document(spark):

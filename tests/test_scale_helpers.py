@@ -88,3 +88,25 @@ def test_fifo_matches_brute_force_with_a_hot_partner(spark):
                 if ov > 0:
                     want.append((di, ci, ov))
     assert got == sorted(want)
+
+
+def test_fifo_with_one_huge_item_among_thousands_of_tiny_ones(spark):
+    accounts = table(spark, "accounts", [dict(id=10, code="1", name="R", company_id=1, internal_type="receivable",
+                                              internal_group="asset", include_initial_balance=True, tag_ids=[])])
+    n, cent = 3000, D("0.01")
+    tiny = [line(i, i, 10, debit=cent if i % 2 else 0, credit=0 if i % 2 else cent, date="2021-01-02", partner_id=5)
+            for i in range(1, 2 * n + 1)]
+    huge = line(2 * n + 1, 1, 10, debit=1_000_000, date="2021-01-03", partner_id=5)
+    lines = table(spark, "move_lines", [*tiny, huge])
+    partials = table(spark, "partial_reconciles", []).where("false")
+    got = sorted(tuple(r) for r in fifo_match_open_items(lines, accounts, partials).collect())
+    assert got == [(i, i + 1, cent) for i in range(1, 2 * n, 2)]
+
+
+def test_pages_without_a_limit_are_not_gathered_in_one_task(spark):
+    from ledgerspark.operators.general_ledger import gl_detail
+    lines = table(spark, "move_lines", [line(i, i, 10, debit=1, date=f"2021-01-{1 + i % 5:02d}") for i in range(1, 60)])
+    rest = gl_detail(lines, [10], "2021-01-01", "2021-12-31", offset=7)
+    whole = gl_detail(lines, [10], "2021-01-01", "2021-12-31")
+    assert [r["id"] for r in rest.collect()] == [r["id"] for r in whole.collect()][7:]
+    assert "Limit" not in rest._jdf.queryExecution().toString()
