@@ -42,6 +42,12 @@ def convert(amount: Column, num_rate: Column, den_rate: Column) -> Column:
     return round2(product / den_rate.cast("decimal(18,8)"))
 
 
+def scale(amount: Column, part: Column, whole: Column) -> Column:
+    """``round(amount x part / whole, 2)`` for three money amounts of up to 14 digits before the point; null if ``whole`` is 0."""
+    product = (amount.cast("decimal(18,2)") * part.cast("decimal(18,2)")).cast("decimal(32,4)")
+    return round2(product / F.nullif(whole.cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")))
+
+
 def prorate(amount: Column, part: Column, whole: Column) -> Column:
     """``round(amount x part / whole, 2)`` for integer ``part`` and ``whole``."""
     product = amount.cast("decimal(16,2)") * part.cast("decimal(11,0)")

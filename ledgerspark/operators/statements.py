@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.asof import as_of_join
 from ledgerspark.functions.lines import dedupe
-from ledgerspark.functions.money import money, zero
+from ledgerspark.functions.money import convert, money, scale, unit_rate, zero
 from ledgerspark.functions.running import running_total
 
 EPSILON = 0.00001
@@ -40,7 +41,7 @@ def statement_link_payments(statement_lines: DataFrame, items: DataFrame, lines:
                             journals: DataFrame):
     """Link existing payment lines to statement lines; returns ``(links, remainders, rejects)``.
 
-    Each linked line takes the statement line's branch. A draft payment in a
+    Each linked line takes the statement line's branch. The draft entry of a payment in a
     journal that posts at bank reconciliation is posted with the statement
     date. The remainder of a statement line is its amount less the balances
     of its linked payment lines. Rejected: a linked line that is already
@@ -50,8 +51,9 @@ def statement_link_payments(statement_lines: DataFrame, items: DataFrame, lines:
     pay = items.where(F.col("kind") == "payment").select("statement_line_id", F.col("line_id").alias("id"))
     sl = statement_lines.select(F.col("id").alias("statement_line_id"), "branch_id", "date", "amount", "move_name")
     jr = journals.select(F.col("id").alias("journal_id"), "post_at_bank_rec")
-    linked = pay.join(ln, "id").join(sl, "statement_line_id").join(jr, "journal_id", "left")
-    post_now = (F.col("parent_state") == "draft") & F.coalesce("post_at_bank_rec", F.lit(False))
+    paid = moves.where(F.col("payment_id").isNotNull()).select(F.col("id").alias("move_id"), F.lit(True).alias("_paid")).distinct()
+    linked = pay.join(ln, "id").join(sl, "statement_line_id").join(jr, "journal_id", "left").join(paid, "move_id", "left")
+    post_now = (F.col("parent_state") == "draft") & F.coalesce("_paid", F.lit(False)) & F.coalesce("post_at_bank_rec", F.lit(False))
     links = linked.select(
         "statement_line_id", F.col("id").alias("line_id"), "move_id", "branch_id",
         F.when(post_now, F.lit("posted")).otherwise(F.col("parent_state")).alias("state"),
@@ -89,38 +91,43 @@ def statement_payments(statement_lines: DataFrame, remainders: DataFrame, journa
         F.coalesce("_jc", "_cc").alias("currency_id"))
 
 
-def statement_entries(statement_lines: DataFrame, items: DataFrame, journals: DataFrame, lines: DataFrame) -> DataFrame:
-    """One balanced entry per statement line with counterparts or write-offs.
+def statement_entries(statement_lines: DataFrame, items: DataFrame, journals: DataFrame, lines: DataFrame,
+                      companies: DataFrame, rates: DataFrame) -> DataFrame:
+    """One balanced entry per statement line with counterparts or write-offs, in company currency.
 
-    Lines: the write-offs, the counterparts (on the matched line's account and
-    partner, each reconciled to it) and a bank line of minus their sum on the
-    journal's default account. Entries are numbered within their statement
-    by date and statement line id, with a blockwise running count so that a
-    large statement is not numbered in one task.
+    Lines: the write-offs, the counterparts (on the matched line's account,
+    each reconciled to it) and a bank line of minus their sum on the journal's
+    default account. All take the statement line's branch and partner; a
+    counterpart keeps the matched line's partner if that has one. An entry's
+    number is the place of its statement line among all lines of the
+    statement, by date and id, counted blockwise so that a large statement is
+    not numbered in one task.
     """
-    adj = items.where(F.col("kind").isin("counterpart", "write_off"))
     matched = dedupe(lines.select(F.col("id").alias("line_id"), F.col("account_id").alias("_acc"),
                                   F.col("partner_id").alias("_partner")))
-    adj = adj.join(matched, "line_id", "left").select(
-        "statement_line_id", "kind", F.coalesce("_acc", "account_id").alias("account_id"),
-        F.coalesce("_partner", "partner_id").alias("partner_id"), "debit", "credit",
-        F.when(F.col("kind") == "counterpart", F.col("line_id")).alias("reconcile_line_id"))
-    sums = adj.groupBy("statement_line_id").agg(F.sum(F.col("debit") - F.col("credit")).alias("_net"))
-    sl = statement_lines.select(F.col("id").alias("statement_line_id"), "statement_id", "journal_id", "date", "partner_id")
+    numbered = running_total(
+        statement_lines.select(F.col("id").alias("statement_line_id"), "statement_id", "journal_id", "branch_id", "date",
+                               F.col("partner_id").alias("_line_partner"), F.lit(1).alias("_one")), ["statement_id"],
+        {"_b_date": F.col("date"), "_b_id": F.floor(F.col("statement_line_id") / 100_000)},
+        [F.col("date"), F.col("statement_line_id")], "_one", "entry_sequence")
+    adj = _converted(statement_lines, items, journals, companies, rates).join(matched, "line_id", "left").select(
+        "statement_line_id", "kind", F.coalesce("_acc", "account_id").alias("account_id"), "_partner", "amount",
+        "amount_currency", "amount_currency_id", F.when(F.col("kind") == "counterpart", F.col("line_id")).alias("reconcile_line_id"))
     jr = journals.select(F.col("id").alias("journal_id"), F.col("default_account_id").alias("_bank"))
-    bank = sums.join(sl, "statement_line_id").join(jr, "journal_id", "left").select(
-        "statement_line_id", F.lit("bank").alias("kind"), F.col("_bank").alias("account_id"), "partner_id",
-        F.when(F.col("_net") < 0, -F.col("_net")).otherwise(zero()).cast("decimal(18,2)").alias("debit"),
-        F.when(F.col("_net") > 0, F.col("_net")).otherwise(zero()).cast("decimal(18,2)").alias("credit"),
+    sums = adj.groupBy("statement_line_id").agg(
+        (-F.sum("amount")).alias("amount"), (-F.sum("amount_currency")).alias("amount_currency"),
+        F.first("amount_currency_id", True).alias("amount_currency_id"))
+    bank = sums.join(numbered.select("statement_line_id", "journal_id"), "statement_line_id").join(jr, "journal_id", "left").select(
+        "statement_line_id", F.lit("bank").alias("kind"), F.col("_bank").alias("account_id"),
+        F.lit(None).cast("bigint").alias("_partner"), "amount", "amount_currency", "amount_currency_id",
         F.lit(None).cast("bigint").alias("reconcile_line_id"))
-    numbered = sl.join(sums.select("statement_line_id"), "statement_line_id", "left_semi").withColumn("_one", F.lit(1))
-    seq = running_total(numbered, ["statement_id"],
-                        {"_b_date": F.col("date"), "_b_id": F.floor(F.col("statement_line_id") / 100_000)},
-                        [F.col("date"), F.col("statement_line_id")], "_one", "entry_sequence")
     order = F.when(F.col("kind") == "write_off", 0).when(F.col("kind") == "counterpart", 1).otherwise(2)
-    out = adj.unionByName(bank).join(seq.select("statement_line_id", "statement_id", "entry_sequence"), "statement_line_id")
-    return out.select("statement_id", "entry_sequence", "statement_line_id", "kind", order.alias("position"),
-                      "account_id", "partner_id", "debit", "credit", "reconcile_line_id")
+    out = adj.unionByName(bank).join(numbered, "statement_line_id")
+    return out.select("statement_id", "entry_sequence", "statement_line_id", "kind", order.alias("position"), "branch_id",
+                      "account_id", F.coalesce("_partner", "_line_partner").alias("partner_id"),
+                      money(F.greatest("amount", zero())).alias("debit"), money(F.greatest(-F.col("amount"), zero())).alias("credit"),
+                      money(F.col("amount_currency")).alias("amount_currency"), F.col("amount_currency_id").alias("currency_id"),
+                      "reconcile_line_id")
 
 
 def statement_currency_amounts(statement_lines: DataFrame, items: DataFrame, journals: DataFrame,
@@ -139,11 +146,18 @@ def statement_currency_amounts(statement_lines: DataFrame, items: DataFrame, jou
       and the amount in statement currency is prorated from the line.
 
     Conversion uses the company's latest positive rates on or before the line
-    date (an as-of join), rounded to cents per item.
+    date (an as-of join), rounded to cents per item. Where an amount of the
+    statement line is missing or 0, there is no ``r``, and a foreign
+    transaction is converted at the line date.
     """
-    from ledgerspark.functions.asof import as_of_join
-    from ledgerspark.functions.money import convert, unit_rate
+    return _converted(statement_lines, items, journals, companies, rates).select(
+        "statement_line_id", "kind", "line_id", "case", "amount", "amount_currency",
+        F.col("amount_currency_id").alias("currency_id"))
 
+
+def _converted(statement_lines: DataFrame, items: DataFrame, journals: DataFrame, companies: DataFrame,
+               rates: DataFrame) -> DataFrame:
+    """Counterparts and write-offs with their amounts in company currency and in ``amount_currency_id``."""
     jr = journals.select(F.col("id").alias("journal_id"), F.col("currency_id").alias("_jc"))
     co = companies.select(F.col("id").alias("company_id"), F.col("currency_id").alias("company_currency_id"))
     sl = statement_lines.join(jr, "journal_id", "left").join(co, "company_id", "left").select(
@@ -155,22 +169,26 @@ def statement_currency_amounts(statement_lines: DataFrame, items: DataFrame, jou
                     ["statement_currency_id", "company_id"], "date", "name", ["rate"], "stmt_")
     sl = as_of_join(sl, good.withColumnRenamed("currency_id", "company_currency_id"),
                     ["company_currency_id", "company_id"], "date", "name", ["rate"], "comp_")
+    sl = as_of_join(sl, good.withColumnRenamed("currency_id", "tx_currency_id"),
+                    ["tx_currency_id", "company_id"], "date", "name", ["rate"], "tx_")
     x = (F.col("debit") - F.col("credit")).cast("decimal(18,2)")
     it = items.where(F.col("kind").isin("counterpart", "write_off")).join(sl, "statement_line_id")
     comp_is_stmt = F.col("statement_currency_id") == F.col("company_currency_id")
     tx_is_stmt = F.col("tx_currency_id") == F.col("statement_currency_id")
     tx_is_comp = F.col("tx_currency_id") == F.col("company_currency_id")
-    r_num, r_den = F.col("amount"), F.col("amount_currency")   # x / r = x * amount / amount_currency
-    in_stmt = F.when(tx_is_stmt, x).otherwise(convert(x, r_num, r_den))
-    at_date = convert(in_stmt, F.coalesce("comp_rate", unit_rate()), F.coalesce("stmt_rate", unit_rate()))
+    usable = F.when((F.col("amount") != 0) & (F.col("amount_currency") != 0), F.col("amount"))
+    by_line = scale(x, usable, F.col("amount_currency"))  # x / r = x * amount / amount_currency
+    rate = lambda name: F.coalesce(name, unit_rate())
+    from_tx = convert(x, rate("comp_rate"), rate("tx_rate"))
+    at_date = F.coalesce(convert(F.when(tx_is_stmt, x).otherwise(by_line), rate("comp_rate"), rate("stmt_rate")), from_tx)
     case = (F.when(comp_is_stmt & tx_is_stmt, "company").when(comp_is_stmt, "foreign_transaction")
             .when(tx_is_stmt, "foreign_statement").when(tx_is_comp, "company_transaction_on_foreign_statement")
             .otherwise("two_foreign_currencies"))
-    amount = (F.when(comp_is_stmt & tx_is_stmt, x).when(comp_is_stmt, convert(x, r_num, r_den))
+    amount = (F.when(comp_is_stmt & tx_is_stmt, x).when(comp_is_stmt, F.coalesce(by_line, from_tx))
               .when(tx_is_comp, x).otherwise(at_date))
     amount_currency = (F.when(comp_is_stmt & tx_is_stmt, F.lit(None).cast("decimal(18,2)"))
-                       .when(tx_is_comp, convert(x, r_num, r_den)).otherwise(x))
-    return it.select("statement_line_id", "kind", "line_id", case.alias("case"), amount.cast("decimal(18,2)").alias("amount"),
+                       .when(tx_is_comp, by_line).otherwise(x))
+    return it.select("statement_line_id", "kind", "line_id", "account_id", case.alias("case"), amount.cast("decimal(18,2)").alias("amount"),
                      amount_currency.cast("decimal(18,2)").alias("amount_currency"),
                      F.when(comp_is_stmt & tx_is_stmt, F.lit(None).cast("bigint"))
-                     .when(tx_is_comp, F.col("statement_currency_id")).otherwise(F.col("tx_currency_id")).alias("currency_id"))
+                     .when(tx_is_comp, F.col("statement_currency_id")).otherwise(F.col("tx_currency_id")).alias("amount_currency_id"))

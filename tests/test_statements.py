@@ -36,7 +36,8 @@ def _setup(spark):
 
 def test_link_remainder_and_payment(spark):
     sl, items, lines, journals, companies = _setup(spark)
-    links, rem, rejects = statements.statement_link_payments(sl, items, lines, lines, journals)
+    moves = table(spark, "moves", [dict(id=100, payment_id=1, state="draft"), dict(id=101, payment_id=2, state="posted")])
+    links, rem, rejects = statements.statement_link_payments(sl, items, lines, moves, journals)
     got = {r["line_id"]: (r["branch_id"], r["state"]) for r in links.collect()}
     assert got == {11: (4, "posted"), 12: (4, "posted")}
     assert {r["statement_line_id"]: r["remainder"] for r in rem.collect()} == {1: D("300.00"), 2: D("0.00"),
@@ -49,10 +50,12 @@ def test_link_remainder_and_payment(spark):
 
 
 def test_statement_entries_balance(spark):
-    sl, items, lines, journals, _ = _setup(spark)
-    e = statements.statement_entries(sl, items, journals, lines)
+    sl, items, lines, journals, companies = _setup(spark)
+    rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=2)])
+    e = statements.statement_entries(sl, items, journals, lines, companies, rates)
     per = e.groupBy("statement_line_id", "entry_sequence").agg(F.sum(F.col("debit") - F.col("credit")).alias("b"))
-    assert sorted((r[0], r[1], r[2]) for r in per.collect()) == [(1, 1, D("0.00")), (3, 2, D("0.00"))]
+    assert sorted((r[0], r[1], r[2]) for r in per.collect()) == [(1, 1, D("0.00")), (3, 3, D("0.00"))]
+    assert {r["branch_id"] for r in e.collect()} == {4}
     cp = e.where("kind = 'counterpart'").collect()
     assert [(r["account_id"], r["partner_id"], r["reconcile_line_id"]) for r in cp] == [(10, 7, 21)]
 
@@ -82,3 +85,16 @@ def test_statement_currency_cases(spark):
     assert got == [(1, "foreign_transaction", D("25.00"), D("50.00")),
                    (2, "foreign_statement", D("-50.00"), D("-100.00")),
                    (3, "company", D("7.00"), None)]
+
+
+def test_statement_amounts_of_billions_and_of_zero(spark):
+    import datetime as dt
+    day, big = dt.date(2021, 1, 5), D("9000000000")
+    sl = spark.createDataFrame([(1, 10, 9, 1, None, day, big, 2 * big, 2, None, None, None, None),
+                                (2, 10, 9, 1, None, day, big, D("0"), 2, None, None, None, None)], SL)
+    items = spark.createDataFrame([(n, "write_off", None, 60, None, "x", big, D("0")) for n in (1, 2)], ITEM)
+    journals = table(spark, "journals", [dict(id=9, code="B1", name="B1", type="bank", company_id=1, post_at_bank_rec=False)])
+    companies = table(spark, "companies", [dict(id=1, currency_id=1, ou_is_self_balanced=False)])
+    rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=4)])
+    out = statements.statement_currency_amounts(sl, items, journals, companies, rates)
+    assert {r["statement_line_id"]: r["amount"] for r in out.collect()} == {1: big / 2, 2: big / 4}
