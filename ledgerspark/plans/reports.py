@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import (ageing, cash_flow, currency, general_ledger as gl, journals, partners,
                                    tax)
 from ledgerspark.plans import defaults as d
-from ledgerspark.sources.ledger import open_ledger
+from ledgerspark.sources.ledger import Ledger, open_ledger
+
+
+def scoped_ledger(spark: SparkSession, location, company_ids=None, branch_ids=None, unit_ids=None,
+                  journal_ids=None) -> Ledger:
+    """The ledger with only the journal lines of the given companies, branches, units and journals.
+
+    Pass it to any report in place of its folder. An absent filter does not
+    filter and an empty one matches nothing; a line without the tag asked for drops out.
+    """
+    ledger = copy.copy(open_ledger(spark, location))
+    lines = ledger.lines
+    for column, ids in (("company_id", company_ids), ("branch_id", branch_ids), ("operating_unit_id", unit_ids),
+                        ("journal_id", journal_ids)):
+        if ids is not None:
+            lines = lines.where(F.col(column).isin(list(ids)))
+    ledger.lines = lines
+    return ledger
 
 
 def closing_balance_by_segment(spark: SparkSession, location: str, year: int = d.YEAR) -> DataFrame:
