@@ -86,20 +86,20 @@ def _matches(rows: pd.DataFrame, length: int, least: int, reach: int = 3) -> pd.
     """The passages of sorted suffixes that one of their next neighbours, from another document, shares."""
     key, ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
     after, before = (np.frombuffer(b"".join(rows[c]), ">u4").reshape(len(rows), -1) for c in ("after", "before"))
-    found = []
+    # All matches of a suffix hold its own words, so the farthest ends on both sides bound their union.
+    most_after, most_before = np.full((2, len(rows)), -1)
     for d in range(1, min(reach, len(rows) - 1) + 1):
         a = np.flatnonzero((key[d:] == key[:-d]) & (ids[d:] != ids[:-d]))
         more, less = (np.cumprod((x[a] == x[a + d]) & (x[a] > 0), axis=1).sum(axis=1) for x in (after, before))
         enough = more + less + length >= least
-        for row in (a, a + d):
-            found.append(pd.DataFrame({"row": row[enough], "less": less[enough], "more": more[enough]}))
-    if not found:
-        return pd.DataFrame({"doc_id": [], "start": [], "end": []})
-    match = pd.concat(found).drop_duplicates()
-    spans = rows.iloc[match["row"]][["doc_id", "places"]].assign(less=match["less"].to_numpy(), more=match["more"].to_numpy())
-    spans = spans.explode("places")
-    place = spans["places"].astype("int64")
-    return pd.DataFrame({"doc_id": spans["doc_id"], "start": place - spans["less"], "end": place + length + spans["more"]})
+        for row in (a[enough], a[enough] + d):
+            most_after[row] = np.maximum(most_after[row], more[enough])
+            most_before[row] = np.maximum(most_before[row], less[enough])
+    shared = np.flatnonzero(most_after >= 0)
+    places = [np.asarray(p, np.int64) for p in rows["places"].iloc[shared]]
+    row = np.repeat(shared, np.array([len(p) for p in places], np.int64))
+    place = np.concatenate([np.zeros(0, np.int64), *places])
+    return pd.DataFrame({"doc_id": ids[row], "start": place - most_before[row], "end": place + length + most_after[row]})
 
 
 def _neighbours(length: int, least: int):
