@@ -190,7 +190,8 @@ def post_entries(lines: DataFrame, moves: DataFrame, companies: DataFrame):
     Lines take their header's unit when it has one. Self-balanced companies'
     multi-unit entries get one clearing line per unbalanced unit. Entries
     that need clearing in a company without a clearing account are rejected
-    with all their lines.
+    with all their lines, and so are entries that don't sum to zero with
+    their clearing lines.
     """
     head = moves.select(F.col("id").alias("move_id"), F.col("operating_unit_id").alias("_h"))
     ln = dedupe(lines.where(posted()).select("id", "move_id", "company_id", "operating_unit_id", "account_id",
@@ -198,18 +199,18 @@ def post_entries(lines: DataFrame, moves: DataFrame, companies: DataFrame):
     ln = ln.join(head, "move_id", "left").withColumn(
         "operating_unit_id", F.coalesce("_h", "operating_unit_id")).drop("_h")
     targets = _clearing_targets(ln, companies)
-    rejected = targets.where(F.col("account_id").isNull()).select("move_id", "company_id").distinct()
+    missing = targets.where(F.col("account_id").isNull()).select("move_id", "company_id").distinct()
     clearing = clearing_line_values(targets.where(F.col("account_id").isNotNull())).select(
         "move_id", F.lit(None).cast("bigint").alias("line_id"), "operating_unit_id", "account_id", "debit",
         "credit", F.lit(True).alias("is_clearing"))
-    kept = ln.join(rejected.select("move_id"), "move_id", "left_anti").select(
-        "move_id", F.col("id").alias("line_id"), "operating_unit_id", "account_id", "debit", "credit",
-        F.lit(False).alias("is_clearing"))
-    out = kept.unionByName(clearing).withColumn(
-        "balance", (F.col("debit") - F.col("credit")).cast("decimal(18,2)"))
-    out = out.select("move_id", "line_id", "operating_unit_id", "account_id", "debit", "credit", "balance",
-                     "is_clearing")
-    rejects = rejected.select(F.lit("clearing_account_missing").alias("reason"), "move_id", "company_id")
+    every = ln.withColumnRenamed("id", "line_id").withColumn("is_clearing", F.lit(False)).unionByName(
+        clearing, allowMissingColumns=True).withColumn("balance", (F.col("debit") - F.col("credit")).cast("decimal(18,2)"))
+    unbalanced = every.groupBy("move_id").agg(F.min("company_id").alias("company_id"), F.sum("balance").alias("_total")).where(
+        F.col("_total") != 0).join(missing, "move_id", "left_anti")
+    rejects = missing.select(F.lit("clearing_account_missing").alias("reason"), "move_id", "company_id").unionByName(
+        unbalanced.select(F.lit("unbalanced").alias("reason"), "move_id", "company_id"))
+    out = every.join(rejects, "move_id", "left_anti").select(
+        "move_id", "line_id", "operating_unit_id", "account_id", "debit", "credit", "balance", "is_clearing")
     return out, rejects
 
 

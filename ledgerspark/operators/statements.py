@@ -31,56 +31,89 @@ def new_partner_bank_accounts(statement_lines: DataFrame) -> DataFrame:
                                  & F.col("bank_account_id").isNull()).select("account_number", "partner_id").distinct()
 
 
-def _adjustments(items: DataFrame) -> DataFrame:
-    """Per statement line: whether it has counterparts or write-offs."""
-    return items.where(F.col("kind").isin("counterpart", "write_off")).select("statement_line_id").distinct().withColumn(
-        "_has_adjustments", F.lit(True))
+def rejected_statement_lines(statement_lines: DataFrame, items: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(statement_line_id, reason, line_id)``: statement lines that can't be reconciled with their items.
+
+    * ``counterpart_reconciled``: a counterpart is reconciled already;
+    * ``numbered_line_without_entry``: the statement line has an entry number,
+      but only payments, so that no entry would carry the number;
+    * ``payment_already_linked``: an earlier statement line, by date and id,
+      links the same payment line. Lines rejected for the other reasons
+      don't count as earlier ones.
+    """
+    kinds = items.groupBy("statement_line_id").agg(F.bool_and(F.col("kind") == "payment").alias("_only_payments"))
+    numbered = kinds.where("_only_payments").join(
+        statement_lines.where(F.col("move_name").isNotNull()).select(F.col("id").alias("statement_line_id")),
+        "statement_line_id", "left_semi").select(
+        "statement_line_id", F.lit("numbered_line_without_entry").alias("reason"), F.lit(None).cast("bigint").alias("line_id"))
+    settled = items.where(F.col("kind") == "counterpart").join(
+        lines.where("reconciled").select(F.col("id").alias("line_id")), "line_id", "left_semi").select(
+        "statement_line_id", F.lit("counterpart_reconciled").alias("reason"), "line_id")
+    rejects = numbered.unionByName(settled)
+    links = items.where(F.col("kind") == "payment").join(rejects, "statement_line_id", "left_anti").join(
+        statement_lines.select(F.col("id").alias("statement_line_id"), "date"), "statement_line_id")
+    owners = links.groupBy("line_id").agg(F.min(F.struct("date", "statement_line_id")).alias("_first"))
+    again = links.join(owners, "line_id").where(F.col("statement_line_id") != F.col("_first.statement_line_id")).select(
+        "statement_line_id", F.lit("payment_already_linked").alias("reason"), "line_id")
+    return rejects.unionByName(again)
 
 
 def statement_link_payments(statement_lines: DataFrame, items: DataFrame, lines: DataFrame, moves: DataFrame,
-                            journals: DataFrame):
-    """Link existing payment lines to statement lines; returns ``(links, remainders, rejects)``.
-
-    Each linked line takes the statement line's branch. The draft entry of a payment in a
-    journal that posts at bank reconciliation is posted with the statement
-    date. The remainder of a statement line is its amount less the balances
-    of its linked payment lines. Rejected: a linked line that is already
-    reconciled, and a numbered statement line that would get no new entry.
+                            journals: DataFrame) -> DataFrame:
+    """Every statement line with the payment lines linked to it: a row for each link, or one without.
+
+    A linked line takes the statement line's branch. The draft entry of a
+    payment in a journal that posts at bank reconciliation is posted with the
+    statement date. ``remainder`` is the statement line's amount less the
+    balances of its linked lines; ``open_amount`` also takes off its
+    counterparts and write-offs, and is null where these are in another
+    currency. A rejected statement line links and posts nothing; it has
+    ``reject_reason`` and no remainder.
     """
-    ln = dedupe(lines.select("id", "move_id", "balance", "reconciled", "parent_state", "journal_id"))
+    rejects = rejected_statement_lines(statement_lines, items, lines).groupBy("statement_line_id").agg(
+        F.array_join(F.array_sort(F.collect_set("reason")), ", ").alias("reject_reason"))
+    items = items.join(rejects, "statement_line_id", "left_anti")
+    ln = dedupe(lines.select("id", "move_id", "balance", "parent_state", "journal_id"))
     pay = items.where(F.col("kind") == "payment").select("statement_line_id", F.col("line_id").alias("id"))
-    sl = statement_lines.select(F.col("id").alias("statement_line_id"), "branch_id", "date", "amount", "move_name")
+    sl = statement_lines.select(F.col("id").alias("statement_line_id"), "branch_id", "date", "amount", "currency_id")
     jr = journals.select(F.col("id").alias("journal_id"), "post_at_bank_rec")
     paid = moves.where(F.col("payment_id").isNotNull()).select(F.col("id").alias("move_id"), F.lit(True).alias("_paid")).distinct()
     linked = pay.join(ln, "id").join(sl, "statement_line_id").join(jr, "journal_id", "left").join(paid, "move_id", "left")
     post_now = (F.col("parent_state") == "draft") & F.coalesce("_paid", F.lit(False)) & F.coalesce("post_at_bank_rec", F.lit(False))
     links = linked.select(
-        "statement_line_id", F.col("id").alias("line_id"), "move_id", "branch_id",
+        "statement_line_id", F.col("id").alias("line_id"), "move_id", F.col("branch_id").alias("_branch"),
         F.when(post_now, F.lit("posted")).otherwise(F.col("parent_state")).alias("state"),
-        F.when(post_now, F.col("date")).alias("posted_date"), "balance", "reconciled")
+        F.when(post_now, F.col("date")).alias("posted_date"), "balance")
     total = links.groupBy("statement_line_id").agg(F.sum("balance").alias("_linked"))
-    rem = sl.join(total, "statement_line_id", "left").join(_adjustments(items), "statement_line_id", "left").select(
-        "statement_line_id", money(F.col("amount") - F.coalesce("_linked", F.lit(0))).alias("remainder"),
-        F.coalesce("_has_adjustments", F.lit(False)).alias("has_adjustments"), "move_name")
-    already = links.where(F.col("reconciled")).select(
-        "statement_line_id", F.lit("line_already_reconciled").alias("reason"), F.col("line_id"))
-    numbered = rem.where(F.col("move_name").isNotNull() & ~F.col("has_adjustments")).select(
-        "statement_line_id", F.lit("numbered_line_without_entry").alias("reason"), F.lit(None).cast("bigint").alias("line_id"))
-    return links.drop("balance", "reconciled"), rem.drop("move_name"), already.unionByName(numbered)
-
-
-def statement_payments(statement_lines: DataFrame, remainders: DataFrame, journals: DataFrame,
+    adjusted = items.where(F.col("kind").isin("counterpart", "write_off")).groupBy("statement_line_id").agg(
+        F.sum(F.col("debit") - F.col("credit")).alias("_adjusted"), F.lit(True).alias("_has_adjustments"))
+    none = F.lit(0).cast("decimal(18,2)")
+    remainder = F.when(F.col("reject_reason").isNull(), F.col("amount") - F.coalesce("_linked", none))
+    same_currency = F.col("currency_id").isNull() | F.col("_has_adjustments").isNull()
+    return (sl.join(total, "statement_line_id", "left").join(adjusted, "statement_line_id", "left")
+            .join(rejects, "statement_line_id", "left").join(links, "statement_line_id", "left").select(
+        "statement_line_id", "line_id", "move_id", F.col("_branch").alias("branch_id"), "state", "posted_date",
+        money(remainder).alias("remainder"),
+        money(F.when(same_currency, remainder + F.coalesce("_adjusted", none))).alias("open_amount"),
+        F.coalesce("_has_adjustments", F.lit(False)).alias("has_adjustments"), "reject_reason"))
+
+
+def statement_payments(statement_lines: DataFrame, linked: DataFrame, journals: DataFrame,
                        companies: DataFrame) -> DataFrame:
     """A payment for each statement line with counterparts or write-offs and a non-zero remainder.
 
-    Inbound when the remainder is positive, outbound otherwise; customer or
-    supplier by the same sign when the line has a partner; in the journal's
-    currency, else the company's.
+    ``linked`` comes from ``statement_link_payments``. The remainder after
+    linked payments decides, and is the payment's amount: the counterparts and
+    write-offs are what the payment is for. What they leave open is returned
+    beside it. Inbound when the remainder is positive, outbound otherwise;
+    customer or supplier by the same sign when the line has a partner; in the
+    journal's currency, else the company's.
     """
     jr = journals.select(F.col("id").alias("journal_id"), F.col("currency_id").alias("_jc"))
     co = companies.select(F.col("id").alias("company_id"), F.col("currency_id").alias("_cc"))
     sl = statement_lines.select(F.col("id").alias("statement_line_id"), "journal_id", "company_id", "partner_id", "date")
-    r = remainders.where(F.col("has_adjustments") & (F.abs("remainder") > EPSILON)).join(sl, "statement_line_id")
+    r = linked.where(F.col("has_adjustments") & (F.abs("remainder") > EPSILON)).select(
+        "statement_line_id", "remainder", "open_amount").distinct().join(sl, "statement_line_id")
     r = r.join(jr, "journal_id", "left").join(co, "company_id", "left")
     inbound = F.col("remainder") > 0
     return r.select(
@@ -88,7 +121,7 @@ def statement_payments(statement_lines: DataFrame, remainders: DataFrame, journa
         F.abs("remainder").cast("decimal(18,2)").alias("amount"),
         F.when(inbound, "inbound").otherwise("outbound").alias("payment_type"),
         F.when(F.col("partner_id").isNotNull(), F.when(inbound, "customer").otherwise("supplier")).alias("partner_type"),
-        F.coalesce("_jc", "_cc").alias("currency_id"))
+        F.coalesce("_jc", "_cc").alias("currency_id"), "open_amount")
 
 
 def statement_entries(statement_lines: DataFrame, items: DataFrame, journals: DataFrame, lines: DataFrame,
@@ -101,8 +134,9 @@ def statement_entries(statement_lines: DataFrame, items: DataFrame, journals: Da
     counterpart keeps the matched line's partner if that has one. An entry's
     number is the place of its statement line among all lines of the
     statement, by date and id, counted blockwise so that a large statement is
-    not numbered in one task.
+    not numbered in one task. Rejected statement lines get no entry.
     """
+    items = items.join(rejected_statement_lines(statement_lines, items, lines), "statement_line_id", "left_anti")
     matched = dedupe(lines.select(F.col("id").alias("line_id"), F.col("account_id").alias("_acc"),
                                   F.col("partner_id").alias("_partner")))
     numbered = running_total(

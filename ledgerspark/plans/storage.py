@@ -130,8 +130,8 @@ def post_entries_batch(spark: SparkSession, location: str, out_dir: str | None =
     """Posting job: header units onto lines, inter-unit clearing lines, balance check, posted table.
 
     Writes ``posted`` (lines and clearing lines), ``rejects`` (entries that
-    need clearing in a company without a clearing account, with the reason)
-    and ``unbalanced`` (output entries that do not sum to zero) under
+    need clearing in a company without a clearing account or don't balance, with
+    the reason) and ``unbalanced`` (a check that finds no posted entry) under
     ``out_dir``; returns the posted table as stored.
     """
     out = out_dir or scratch_folder(spark, "posted")

@@ -2,8 +2,9 @@
 
 Each micro-batch stores its (distinct) lines in a received-lines table
 partitioned by entry block, then re-posts every entry the batch touched from
-all lines received for it so far. An entry is posted once its lines balance;
-until then it has no rows. Every batch writes, under its batch id, the posted
+all lines received for it so far. While lines are missing, an entry doesn't
+balance and stands among the rejects. After every batch the output is what the
+batch job makes of the lines received. Every batch writes, under its batch id, the posted
 rows and a version row for each touched entry; the current output keeps, per
 entry, the rows of its latest version. Rewriting a batch id after a restart
 replaces exactly what that batch wrote, so nothing is lost or doubled.
@@ -54,10 +55,7 @@ def _batch_writer(spark: SparkSession, moves: DataFrame, companies: DataFrame, w
         so_far = spark.read.schema(_RECEIVED).parquet(received).where(F.col("batch_id") <= batch_id)
         entry_lines = dedupe(so_far.join(touched, ["move_block", "move_id"], "left_semi")
                              .drop("batch_id", "move_block")).persist()
-        complete = entry_lines.groupBy("move_id").agg(
-            (F.sum("debit") == F.sum("credit")).alias("_balanced")).where("_balanced").select("move_id")
-        ready = entry_lines.join(complete, "move_id", "left_semi")
-        posted, rejects = post_entries(ready, moves, companies)
+        posted, rejects = post_entries(entry_lines, moves, companies)
         _write(posted.withColumn("batch_id", tag), f"{work_dir}/posted", "batch_id")
         _write(rejects.withColumn("batch_id", tag), f"{work_dir}/rejects", "batch_id")
         _write(touched.select("move_id").withColumn("batch_id", tag), f"{work_dir}/versions", "batch_id")

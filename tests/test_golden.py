@@ -55,6 +55,20 @@ def test_clearing_needs_an_account(spark):
     assert posted.count() == 0 and rejects.count() == 1
 
 
+def test_entries_that_do_not_balance_are_rejected(spark):
+    companies = table(spark, "companies", [dict(id=1, currency_id=1, ou_is_self_balanced=True, inter_ou_clearing_account_id=99)])
+    moves = table(spark, "moves", [dict(id=n, company_id=1, journal_id=5, state="posted", move_type="entry", date="2021-03-01")
+                                   for n in (1, 2, 3)])
+    lines = table(spark, "move_lines", [
+        line(1, 1, 10, credit=100), line(2, 1, 10, debit=90),
+        line(3, 2, 10, credit=100, operating_unit_id=2), line(4, 2, 10, debit=60, operating_unit_id=3), line(5, 2, 10, debit=40),
+        line(6, 3, 10, credit=100), line(7, 3, 10, debit=100)])
+    posted, rejects = posting.post_entries(lines, moves, companies)
+    # Once units 2 and 3 are cleared, the 40 without a unit is left over.
+    assert rows(rejects, "move_id", "reason") == [(1, "unbalanced"), (2, "unbalanced")]
+    assert rows(posted, "line_id") == [(6,), (7,)]
+
+
 def test_rates_as_of_skips_zero_rates(spark):
     rates = table(spark, "currency_rates", [
         dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=1.1),

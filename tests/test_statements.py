@@ -37,18 +37,34 @@ def _setup(spark):
 def test_link_remainder_and_payment(spark):
     sl, items, lines, journals, companies = _setup(spark)
     moves = table(spark, "moves", [dict(id=100, payment_id=1, state="draft"), dict(id=101, payment_id=2, state="posted")])
-    links, rem, rejects = statements.statement_link_payments(sl, items, lines, moves, journals)
-    got = {r["line_id"]: (r["branch_id"], r["state"]) for r in links.collect()}
-    assert got == {11: (4, "posted"), 12: (4, "posted")}
-    assert {r["statement_line_id"]: r["remainder"] for r in rem.collect()} == {1: D("300.00"), 2: D("0.00"),
-                                                                              3: D("-40.00")}
-    assert sorted((r["statement_line_id"], r["reason"]) for r in rejects.collect()) == [
-        (2, "line_already_reconciled"), (2, "numbered_line_without_entry")]
-    pays = statements.statement_payments(sl, rem, journals, companies)
+    linked = statements.statement_link_payments(sl, items, lines, moves, journals)
+    got = {r["statement_line_id"]: (r["line_id"], r["branch_id"], r["state"], r["remainder"], r["open_amount"], r["reject_reason"])
+           for r in linked.collect()}
+    assert got == {1: (11, 4, "posted", D("300.00"), D("0.00"), None),
+                   2: (None, None, None, None, None, "numbered_line_without_entry"),
+                   3: (None, None, None, D("-40.00"), D("0.00"), None)}
+    pays = statements.statement_payments(sl, linked, journals, companies)
     assert sorted((r["statement_line_id"], r["amount"], r["payment_type"], r["partner_type"]) for r in pays.collect()) == [
         (1, D("300.00"), "inbound", "customer"), (3, D("40.00"), "outbound", None)]
 
 
+def test_rejected_statement_lines_have_no_effect(spark):
+    sl, items, lines, journals, companies = _setup(spark)
+    moves = table(spark, "moves", [dict(id=100, payment_id=1, state="draft"), dict(id=101, payment_id=2, state="posted")])
+    rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=2)])
+    # Line 21, a counterpart of statement line 1, is reconciled; statement line 3 links the payment of line 1 again.
+    lines = lines.withColumn("reconciled", F.col("id") == 21)
+    items = items.union(spark.createDataFrame([(3, "payment", 11, None, None, "pay", None, None)], ITEM))
+    got = {r["statement_line_id"]: (r["line_id"], r["reject_reason"])
+           for r in statements.statement_link_payments(sl, items, lines, moves, journals).collect()}
+    assert got == {1: (None, "counterpart_reconciled"), 2: (None, "numbered_line_without_entry"), 3: (11, None)}
+    entries = statements.statement_entries(sl, items, journals, lines, companies, rates)
+    assert {(r["statement_line_id"], r["entry_sequence"]) for r in entries.collect()} == {(3, 3)}
+    lines = lines.withColumn("reconciled", F.lit(False))
+    again = statements.rejected_statement_lines(sl, items, lines).where("reason = 'payment_already_linked'").collect()
+    assert [(r["statement_line_id"], r["line_id"]) for r in again] == [(3, 11)]
+
+
 def test_statement_entries_balance(spark):
     sl, items, lines, journals, companies = _setup(spark)
     rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=2)])
