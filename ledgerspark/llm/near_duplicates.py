@@ -22,13 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.components import connected_components
-from ledgerspark.llm.words import Words, chunks, mix, shingle_windows, shingles, window_hashes
+from ledgerspark.llm.words import CHUNK_BYTES, Words, chunks, mix, shingle_windows, shingles, window_hashes
 from ledgerspark.sources.tables import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 32
-_SKETCH, _PLANES = 256, 4  # coordinates that give some bits each to a sketch
+_SKETCH, _PLANES = 1024, 4  # coordinates that give some bits each to a sketch
 ROWS = 8  # 32 bands of 8 find a pair of similarity 0.8 with probability 0.997, one of 0.4 with 0.02
 
 _CELL, _SLAB, _DART, _PLACE = (np.uint64(x) for x in (
@@ -81,27 +81,39 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, text: np.ndarray,
     return best
 
 
+def _signatures(batches: Iterator[pd.DataFrame], words: int, size: int,
+                chunk: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and signatures of the texts that have words, some texts at a time."""
+    for batch in batches:
+        texts, nodes = batch["text"].tolist(), batch["node"].to_numpy()
+        for part in chunks(texts, chunk):
+            found = Words(texts[part])
+            start, end, text = shingle_windows(found.bounds, words)
+            n, elements = len(found.bounds) - 1, window_hashes(found.hashes, start, end)
+            _, once = np.unique(elements + text.astype(np.uint64) * _SLAB, return_index=True)
+            signatures = dart_signatures(elements[once], np.ones(len(once)), text[once], n, size)
+            some = np.diff(found.bounds) > 0
+            if some.any():
+                yield nodes[part][some], signatures[some]
+
+
 def _bands(bands: int, rows: int, words: int):
     def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, nodes = batch["text"].tolist(), batch["node"].to_numpy()
-            for part in chunks(texts):
-                found = Words(texts[part])
-                start, end, text = shingle_windows(found.bounds, words)
-                n, elements = len(found.bounds) - 1, window_hashes(found.hashes, start, end)
-                _, once = np.unique(elements + text.astype(np.uint64) * _SLAB, return_index=True)
-                signatures = dart_signatures(elements[once], np.ones(len(once)), text[once], n,
-                                             bands * rows)
-                planes = signatures[:, :_SKETCH, None] >> np.arange(_PLANES, dtype=np.uint64) & np.uint64(1)
-                bits = np.packbits(planes.transpose(0, 2, 1).reshape(n, -1).astype(np.uint8), axis=1).view(np.int64)
-                band = np.tile(np.arange(bands, dtype=np.uint64), n)
-                for row in signatures.reshape(n * bands, rows).T:
-                    band = mix(band * _CELL + row)
-                some = np.diff(found.bounds) > 0
-                if not some.any():
-                    continue
-                yield pd.DataFrame({"node": nodes[part][some], "bands": list(band.view(np.int64).reshape(n, bands)[some]),
-                                    "bits": list(bits[some])})
+        for nodes, signatures in _signatures(batches, words, bands * rows):
+            band = np.tile(np.arange(bands, dtype=np.uint64), len(nodes))
+            for row in signatures.reshape(len(nodes) * bands, rows).T:
+                band = mix(band * _CELL + row)
+            yield pd.DataFrame({"node": nodes, "bands": list(band.view(np.int64).reshape(len(nodes), bands))})
+
+    return of_batch
+
+
+def _sketches(words: int):
+    def of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for nodes, signatures in _signatures(batches, words, _SKETCH, CHUNK_BYTES // 8):
+            planes = signatures[:, :, None] >> np.arange(_PLANES, dtype=np.uint64) & np.uint64(1)
+            bits = np.packbits(planes.transpose(0, 2, 1).reshape(len(nodes), -1).astype(np.uint8), axis=1).view(np.int64)
+            yield pd.DataFrame({"node": nodes, "bits": list(bits)})
 
     return of_batch
 
@@ -171,8 +183,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int
     nodes = members.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = stored(nodes, "texts")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
-    signed = texts.where("text IS NOT NULL").mapInPandas(_bands(bands, rows, words), "node bigint, bands array<bigint>, "
-                                                                              "bits array<bigint>")
+    signed = texts.where("text IS NOT NULL").mapInPandas(_bands(bands, rows, words), "node bigint, bands array<bigint>")
     # Of equal texts only the smallest id goes on.
     signed = stored(signed.join(nodes, "node", "left_semi"), "signatures")
     in_bands = signed.select("node", F.explode("bands").alias("band"))
@@ -194,7 +205,10 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words: int
             left = grouped.select(F.col("node").alias("a"), F.col("group").alias("group_a"), "b").distinct()
             more = _with_group(left, groups, "b").withColumnRenamed("group", "group_b")
         else:
-            sketched = grouped.join(signed.select("node", "bits"), "node")
+            # Only texts that are still open get a sketch, so it can be long enough to tell 0.75 from 0.8.
+            still = texts.join(grouped.select("node").distinct(), "node", "left_semi")
+            sketches = stored(still.mapInPandas(_sketches(words), "node bigint, bits array<bigint>"), "sketches")
+            sketched = grouped.join(sketches, "node")
             left, right = (sketched.select("band", F.col("node").alias(n), F.col("group").alias(f"group_{n}"),
                                            F.col("bits").alias(f"bits_{n}")) for n in "ab")
             more = left.join(right, "band").where("a > b AND group_a <> group_b").where(_may_link(similarity))
