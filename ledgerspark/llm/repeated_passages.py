@@ -1,10 +1,11 @@
-"""Passages that several documents share, by a sparse suffix array.
-
-Only suffixes at content-selected places are kept: where the hash of the next
-few words is the smallest of its surroundings. A shared passage selects the
-same places in every document, so equal suffixes meet. Suffixes whose next
-words no other document has are dropped; the rest is sorted over the whole
-cluster, neighbours are compared, and their match is extended left and right.
+"""Passages that several documents share, by hashes of all windows that can be shared.
+
+A word belongs to a shared passage if one of the windows of the least length
+around it stands in another document too. To hash few windows, content selects
+places first: where the hash of the next few words is the smallest of its
+surroundings. A shared window selects the same place in every document, so only
+windows around places whose next words another document has are hashed, and
+each is looked up among those of all documents, however many share it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from ledgerspark.sources.tables import stored
 LEAST_WORDS = 50
 GAP = 20  # at least one of so many successive places is kept
 _SEED_WORDS = 5
-_ROW = ["key", "after", "before", "doc_id", "places"]
 
 
 def _places(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +56,7 @@ def _keys(length: int):
     return of_batches
 
 
-def _suffixes(length: int, beyond: int):
+def _windows(length: int, least: int):
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids, keys = batch["text"].tolist(), batch["doc_id"].to_numpy(), batch["keys"].tolist()
@@ -65,63 +65,25 @@ def _suffixes(length: int, beyond: int):
                 place, key, text = _places(words, length)
                 shared = np.concatenate([np.isin(key[a:b], own) for own, a, b in zip(
                     keys[part], *(np.searchsorted(text, np.arange(len(keys[part])) + n) for n in (0, 1)))])
-                place, key, text = place[shared], key[shared], text[shared]
-                # Words before and after, as 4 bytes each; 0 beyond the text's ends.
-                code = (words.hashes >> np.uint64(32)).astype(">u4") | 1
-                step = np.arange(beyond)
-                after, before = place[:, None] + length + step, place[:, None] - 1 - step
-                after = np.where(after < words.bounds[text + 1][:, None], code[after.clip(max=len(code) - 1)], 0)
-                before = np.where(before >= words.bounds[text][:, None], code[before.clip(min=0)], 0)
-                rows = pd.DataFrame({
-                    "key": key, "after": [x.tobytes() for x in after.astype(">u4")],
-                    "before": [x.tobytes() for x in before.astype(">u4")], "doc_id": ids[part][text],
-                    "places": place - words.bounds[text]})
-                if len(rows):
-                    yield rows.groupby(_ROW[:4], sort=False)["places"].agg(list).reset_index()[_ROW]
+                place, text = place[shared], text[shared]
+                # Every window of its text that holds the place and the words after it, each once.
+                first = np.maximum(place + length - least, words.bounds[text])
+                last = np.minimum(place, words.bounds[text + 1] - least)
+                first, last = first[first <= last], last[first <= last]
+                size = len(words.hashes) + 1
+                start = np.flatnonzero(np.cumsum(np.bincount(first, minlength=size) - np.bincount(last + 1, minlength=size)))
+                text = np.searchsorted(words.bounds, start, "right") - 1
+                yield pd.DataFrame({"window": window_hashes(words.hashes, start, start + least).view(np.int64),
+                                    "doc_id": ids[part][text], "start": start - words.bounds[text]})
 
     return of_batches
 
 
-def _matches(rows: pd.DataFrame, length: int, least: int, reach: int = 3) -> pd.DataFrame:
-    """The passages of sorted suffixes that one of their next neighbours, from another document, shares."""
-    key, ids = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
-    after, before = (np.frombuffer(b"".join(rows[c]), ">u4").reshape(len(rows), -1) for c in ("after", "before"))
-    # All matches of a suffix hold its own words, so the farthest ends on both sides bound their union.
-    most_after, most_before = np.full((2, len(rows)), -1)
-    for d in range(1, min(reach, len(rows) - 1) + 1):
-        a = np.flatnonzero((key[d:] == key[:-d]) & (ids[d:] != ids[:-d]))
-        more, less = (np.cumprod((x[a] == x[a + d]) & (x[a] > 0), axis=1).sum(axis=1) for x in (after, before))
-        enough = more + less + length >= least
-        for row in (a[enough], a[enough] + d):
-            most_after[row] = np.maximum(most_after[row], more[enough])
-            most_before[row] = np.maximum(most_before[row], less[enough])
-    shared = np.flatnonzero(most_after >= 0)
-    places = [np.asarray(p, np.int64) for p in rows["places"].iloc[shared]]
-    row = np.repeat(shared, np.array([len(p) for p in places], np.int64))
-    place = np.concatenate([np.zeros(0, np.int64), *places])
-    return pd.DataFrame({"doc_id": ids[row], "start": place - most_before[row], "end": place + length + most_after[row]})
-
-
-def _neighbours(length: int, least: int):
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            if last is None:
-                yield batch.iloc[:1]
-            rows = pd.concat([last, batch], ignore_index=True) if last is not None else batch
-            yield _matches(rows, length, least)
-            last = rows.iloc[-3:]
-        if last is not None:
-            yield last.iloc[-1:]
-
-    def with_all_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["doc_id", "start", "end", *(c for c in _ROW if c != "doc_id")]
-        for found in of_batches(batches):
-            yield found.assign(**{c: None for c in columns if c not in found})[columns]
-
-    return with_all_columns
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` has more than one ``doc_id``."""
+    several = rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    # Written before the join, which can then deal the rows of a very common key to several tasks.
+    return rows.join(stored(several.select(key), f"shared-{key}"), key)
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -134,31 +96,16 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """
     length = least - GAP + 1
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropna()
-    keys = stored(texts.mapInPandas(_keys(length), "key bigint, doc_id bigint"), "suffix-keys")
-    several = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    keys = stored(texts.mapInPandas(_keys(length), "key bigint, doc_id bigint"), "passage-keys")
     # One row per document: its keys are no more than its words.
-    shared = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    suffixes = texts.join(shared, "doc_id").select("doc_id", "text", "keys").mapInPandas(
-        _suffixes(length, GAP - 1), "key bigint, after binary, before binary, doc_id bigint, places array<bigint>")
-    # Sorting samples its input first, so the suffixes are written before.
-    suffixes = stored(suffixes, "suffixes")
-    order = ["key", "after", "before", "doc_id"]
-    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = stored(ranged.mapInPandas(_neighbours(length, least), "doc_id bigint, start bigint, end bigint, key bigint, "
-                                                "after binary, before binary, places array<bigint>"), "neighbours")
-    # The first and last suffix of every task have neighbours in other tasks.
-    edges = found.where("key IS NOT NULL").select(_ROW).toPandas()
-    edges = edges.sort_values(order[:4], ignore_index=True)
-    spans = found.where("key IS NULL").select("doc_id", "start", "end")
-    if len(edges):
-        across = _matches(edges, length, least, 1)
-        rows = [tuple(map(int, r)) for r in across.itertuples(index=False)]
-        spans = spans.unionAll(docs.sparkSession.createDataFrame(rows, "doc_id bigint, start bigint, end bigint"))
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.distinct().withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
+    shared = _in_several(keys, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    windows = stored(texts.join(shared, "doc_id").select("doc_id", "text", "keys").mapInPandas(
+        _windows(length, least), "window bigint, doc_id bigint, start bigint"), "passage-windows")
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    opened = _in_several(windows, "window").select("doc_id", "start", F.coalesce(
+        (F.col("start") - F.lag("start").over(in_order) > least).cast("int"), F.lit(1)).alias("new"))
     return opened.withColumn("part", F.sum("new").over(in_order)).groupBy("doc_id", "part").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")).drop("part")
+        F.min("start").alias("start"), (F.max("start") + least).alias("end")).drop("part")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

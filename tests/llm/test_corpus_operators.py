@@ -86,6 +86,15 @@ def test_repeated_passages(spark):
     assert sorted((r.doc_id, r.start, r.end) for r in got) == [(100 + i, 30 + i, 90 + i) for i in range(30)]
 
 
+def test_passages_around_a_notice_that_many_documents_hold(spark):
+    notice = prose("notice", 40)
+    rows = [(i, f"{prose(i, 30)} {notice} {prose(1000 + i, 30)}") for i in range(400)]
+    # Some pairs of documents share ten more words before the notice.
+    rows += [(i, f"{prose(i, 30)} {prose(f'pair {i // 2}', 10)} {notice} {prose(1000 + i, 30)}") for i in range(500, 540)]
+    got = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in got) == [(i, 30, 80) for i in range(500, 540)]
+
+
 def test_benchmark_leaks(spark, docs):
     items = [(1, "What is it? " + prose("q", 30) + "."), (2, prose("other", 40)), (3, None), (4, "w1 w2"), (5, "")]
     question, answer = split_answer()
