@@ -158,6 +158,14 @@ def test_language_model(spark, docs, nothing):
     assert language_model.score_texts(docs, *language_model.learn_levels(nothing)).count() == len(odd_documents())
 
 
+def test_word_order_seen_once_counts(spark):
+    rows = [(1, "red green blue", "", 0, 0), (2, " ".join(f"w{i}" for i in range(1000)), "", 0, 0)]
+    model = language_model.learn_levels(spark.createDataFrame(rows, DOCS))
+    asked = spark.createDataFrame([rows[0], (2, "blue green red", "", 0, 0)], DOCS)
+    known, turned = (r.score for r in language_model.score_texts(asked, *model).orderBy("doc_id").collect())
+    assert known > turned + 3
+
+
 def test_pointers_decode():
     rng = np.random.default_rng(1)
     for top in (1, 40, 10 ** 7):
