@@ -58,7 +58,7 @@ class Rendering:
         self.turns: list[tuple[int, int]] = []
         self.loss: list[tuple[int, int]] = []
         self.all: list[Turn] = []
-        self.rewrites = False
+        self.rewrites = self.shortened = False
 
     def add(self, turn: Turn) -> None:
         self.all.append(turn)
@@ -81,14 +81,18 @@ class Rendering:
         if len(self.prefix) >= LONG:
             recent = self.prefix[:1] + self.prefix[-LONG // 2:]
             if self.template([*recent, turn]) == self.template(recent) + new:
-                self.prefix, after = recent, self.template([*recent, turn])
+                self.prefix, after, self.shortened = recent, self.template([*recent, turn]), True
         self.prefix.append(turn)
         self.before = after
 
     def row(self, conv_id: int) -> tuple:
-        if self.rewrites:
-            return conv_id, self.template(self.all), None, None, True
-        return conv_id, "".join(self.parts), self.turns, self.loss, False
+        formatted = "".join(self.parts)
+        if self.rewrites or self.shortened:
+            # A shortened prefix hides what the template only does to longer conversations.
+            whole = self.template(self.all)
+            if self.rewrites or whole != formatted:
+                return conv_id, whole, None, None, True
+        return conv_id, formatted, self.turns, self.loss, False
 
 
 FORMATTED = ("conv_id bigint, formatted string, turn_spans array<struct<start:int,end:int>>, "

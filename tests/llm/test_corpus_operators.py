@@ -74,6 +74,8 @@ def test_chats(spark):
     assert [rows[3].formatted[s.start:s.end] for s in rows[3].loss_spans] == [f"t{i}" for i in range(1, 150, 2)]
     forgets = chats.format_chats(df, lambda turns: "".join(t for _, t in turns[-2:])).where("conv_id = 3").first()
     assert forgets.rewrites_history and forgets.loss_spans is None
+    late = chats.format_chats(df, lambda turns: "".join(t for _, t in turns[-100:])).where("conv_id = 3").first()
+    assert late.rewrites_history and late.turn_spans is None and late.formatted == "".join(f"t{i}" for i in range(50, 150))
     assert chats.format_chats(df.where("false")).count() == 0
 
 
