@@ -19,7 +19,9 @@ from ledgerspark.sources.tables import stored
 
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
-TWO_PART_SUFFIXES = ("co.uk", "com.au", "co.jp", "com.br", "co.in")
+# Common ones; pass the whole public suffix list where hosts of all countries matter.
+SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "org.nz", "co.jp", "ne.jp", "or.jp",
+            "ac.jp", "com.br", "co.in", "com.cn", "net.cn", "org.cn", "co.kr", "co.za", "com.mx", "com.ar", "com.tr", "com.tw")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -30,20 +32,30 @@ def url_parts(url: str = "url") -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def _last_labels(host: Column, n: Column | int) -> Column:
-    return F.substring_index(host, ".", -n) if isinstance(n, int) else F.when(n == 2, F.substring_index(
-        host, ".", -2)).when(n == 3, F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -1))
+def _with_domains(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """Add ``suffix``, the longest of ``suffixes`` that ends the host or else its last label, and ``domain``, one label more."""
+    rules = hosts.sparkSession.createDataFrame(
+        [(s.lstrip("!").removeprefix("*."), -1 if s.startswith("!") else int(s.startswith("*."))) for s in suffixes],
+        "name string, more int")
+    size = F.size(F.split("host", r"\."))
+    ends = hosts.withColumn("size", size).withColumn("labels", F.explode(F.sequence(F.lit(1), size))).withColumn(
+        "name", F.expr("substring_index(host, '.', -labels)"))
+    length = F.col("labels") + F.col("more")
+    fits = F.when(length <= F.col("size"), F.struct((F.col("more") < 0).alias("exception"), length.alias("length")))
+    found = ends.join(F.broadcast(rules), "name", "left").groupBy(*hosts.columns).agg(F.max(fits).alias("found"))
+    return found.withColumn("labels", F.coalesce("found.length", F.lit(1))).select(
+        *hosts.columns, F.expr("substring_index(host, '.', -labels)").alias("suffix"),
+        F.expr("substring_index(host, '.', -labels - 1)").alias("domain"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``(host, pages, bad_pages, bad_share, lower_bound)`` for every host of ``outcomes``.
 
     ``outcomes`` has ``host`` and ``bad``: true, false, or null for a page without a label.
+    ``suffixes`` are rules as in the public suffix list, also with ``*.`` and ``!``, under which domains are registered.
     """
     pages = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
-    labels = F.when(F.substring_index("host", ".", -2).isin(*TWO_PART_SUFFIXES), 2).otherwise(1)
-    hosts = stored(pages.withColumn("suffix", _last_labels(F.col("host"), labels)).withColumn(
-        "domain", _last_labels(F.col("host"), labels + 1)), "hosts")
+    hosts = stored(_with_domains(pages, suffixes), "hosts")
     n, k = hosts.agg(F.sum("n"), F.sum("k")).first()
     parent = None
     for level in LEVELS:
@@ -79,7 +91,8 @@ def matching_rule(rules: Sequence[tuple[str, str, str]], host: str = "host", pat
     return rule, verdict
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (), most_bad: float = MOST_BAD) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (), most_bad: float = MOST_BAD,
+                suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``(page_id, host, path, rule, verdict, bad_share, lower_bound)`` for every row of ``pages``.
 
     ``pages`` has ``page_id``, ``url`` and ``bad`` (null: not labelled). Pages
@@ -87,7 +100,7 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = (), mo
     """
     host, path = url_parts()
     parted = pages.select("page_id", host.alias("host"), path.alias("path"), "bad")
-    known = stored(host_reputation(parted), "reputation").select("host", "bad_share", "lower_bound")
+    known = stored(host_reputation(parted, suffixes), "reputation").select("host", "bad_share", "lower_bound")
     rule, verdict = matching_rule(rules)
     judged = F.when(F.col("lower_bound") > most_bad, "block").otherwise("allow")
     return parted.join(known, "host").select("page_id", "host", "path", rule.alias("rule"),

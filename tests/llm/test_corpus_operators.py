@@ -208,3 +208,16 @@ def test_hosts(spark):
     assert (got[100].path, got[202].path, got[203].host, got[201].host) == ("/p", "", "org", "")
     assert [got[i].rule for i in range(203, 207)] == [None, "example.org/en/1", None, "com/fr/"]
     assert (got[204].verdict, got[206].verdict) == ("block", "allow")
+
+
+def test_subdomains_of_a_site_share_evidence_under_any_suffix(spark):
+    sites = {"bad.co.nz": True, "good.co.nz": False, "bad.gov.ck": True, "good.gov.ck": False, "www.ck": True}
+    rows = [(f"s{i}.{site}", bad) for site, bad in sites.items() for i in range(40)] + [(f"new.{site}", None) for site in sites]
+    rows += [("", None), ("ck", None)]
+    outcomes = spark.createDataFrame(rows, "host string, bad boolean")
+    share = {r.host: r.bad_share for r in hosts.host_reputation(outcomes).collect()}
+    assert len(share) == len(rows) and share["new.bad.co.nz"] > 0.9 and share["new.good.co.nz"] < 0.1
+    share = {r.host: r.bad_share for r in hosts.host_reputation(outcomes, ["nz", "co.nz", "*.ck", "!www.ck"]).collect()}
+    assert len(share) == len(rows) and all((share[f"new.{site}"] > 0.5) == bad for site, bad in sites.items())
+    parts = {r.host: (r.suffix, r.domain) for r in hosts._with_domains(outcomes.select("host"), ["*.ck", "!www.ck"]).collect()}
+    assert parts["new.www.ck"] == ("ck", "www.ck") and parts["new.bad.gov.ck"] == ("gov.ck", "bad.gov.ck")
