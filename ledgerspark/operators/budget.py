@@ -133,3 +133,46 @@ def visible_by_company_tree(rows: DataFrame, companies: DataFrame, users: DataFr
         F.col("descendant_id").alias("company_id"))
     tagged = rows.where(F.col("company_id").isNotNull()).join(visible, "company_id", "left_semi")
     return rows.where(F.col("company_id").isNull()).unionByName(tagged)
+
+
+def planned_by_unit(budget_lines: DataFrame, analytic_accounts: DataFrame, units: DataFrame) -> DataFrame:
+    """Each budget line's plan spread over the units its analytic account allows: ``(id, operating_unit_id, planned)``.
+
+    An account that lists no units allows all active ones of the company. Shares are whole cents;
+    the cents left over go one each to the lowest unit ids, so that shares add up to the plan. A line
+    without an analytic account, or without any unit, keeps its plan in one share without a unit.
+    """
+    active = units.where("active").groupBy("company_id").agg(F.collect_set("id").alias("_active"))
+    allowed = analytic_accounts.select(F.col("id").alias("analytic_account_id"),
+                                       F.array_distinct(F.array_compact("operating_unit_ids")).alias("_allowed"))
+    lines = budget_lines.join(allowed, "analytic_account_id", "left").join(active, "company_id", "left")
+    chosen = F.when(F.size("_allowed") > 0, F.col("_allowed")).when(F.size("_allowed") == 0, F.col("_active"))
+    nobody = F.array(F.lit(None).cast("bigint"))
+    lines = lines.withColumn("_units", F.when(F.size(chosen) > 0, F.array_sort(chosen)).otherwise(nobody))
+    lines = lines.withColumn("_cents", (F.abs("planned_amount") * 100).cast("bigint"))
+    shares = lines.select("id", F.posexplode("_units").alias("_place", "operating_unit_id"), F.signum("planned_amount").cast("int").alias(
+        "_sign"), F.expr("_cents div size(_units)").alias("_each"), F.expr("_cents % size(_units)").alias("_left"))
+    share = F.col("_sign") * (F.col("_each") + (F.col("_place") < F.col("_left")).cast("int"))
+    return shares.select("id", "operating_unit_id", (share.cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias("planned"))
+
+
+def budget_variance_by_segment(budget_lines: DataFrame, analytic_accounts: DataFrame, units: DataFrame, lines: DataFrame) -> DataFrame:
+    """Plan against posted journal lines per budget, position and operating unit; cancelled budget lines don't count.
+
+    A journal line counts, under its own unit, for every budget line whose analytic account, accounts
+    and dates it fits. Lines are summed per day first, so that the date test meets few rows.
+    """
+    budget_lines = budget_lines.where("budget_state <> 'cancel'")
+    planned = planned_by_unit(budget_lines, analytic_accounts, units)
+    own = dedupe(lines.where("parent_state = 'posted' AND analytic_account_id IS NOT NULL").select(
+        "id", "analytic_account_id", "account_id", "date", "operating_unit_id", "debit", "credit"))
+    daily = own.groupBy("analytic_account_id", "account_id", "date", "operating_unit_id").agg(
+        F.sum(F.col("credit") - F.col("debit")).alias("actual"))
+    fits = budget_lines.select(F.col("id").alias("_line"), "analytic_account_id", "date_from", "date_to",
+                               F.explode(F.array_distinct("position_account_ids")).alias("account_id"))
+    actual = daily.join(fits, ["analytic_account_id", "account_id"]).where("date BETWEEN date_from AND date_to").select(
+        F.col("_line").alias("id"), "operating_unit_id", "actual")
+    both = planned.unionByName(actual, allowMissingColumns=True).join(budget_lines.select("id", "budget_id", "position_id"), "id")
+    sums = both.groupBy("budget_id", "position_id", "operating_unit_id").agg(
+        msum0("planned").alias("planned"), msum0("actual").alias("actual"))
+    return sums.withColumn("variance", (F.col("actual") - F.col("planned")).cast("decimal(18,2)"))

@@ -193,3 +193,8 @@ def days_sales_outstanding(spark, location, first=d.SNAPSHOT_FIRST, last=d.SNAPS
 def unit_clearing_positions(spark, location, as_of=d.AS_OF) -> DataFrame:
     L = open_ledger(spark, location)
     return posting.unit_clearing_positions(L.lines, L.moves, L.companies, as_of)
+
+
+def budget_variance_by_segment(spark, location) -> DataFrame:
+    L = open_ledger(spark, location)
+    return budget.budget_variance_by_segment(L.budget_lines, L.analytic_accounts, L.units, L.lines)

@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 from ledgerspark import schemas
 from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
-from ledgerspark.operators import budget, checks, posting
+from ledgerspark.operators import budget, checks, partners, payments, posting, segment_report
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 from ledgerspark.sources.load import CLEAN_COLUMNS, validate_lines
-from ledgerspark.sources.tables import (read_by_company_year, scratch_folder, table_exists,
+from ledgerspark.sources.tables import (read_by_company_year, scratch_folder, stored, table_exists,
                                         with_partition_columns, write_by_company_year)
 
 CLEAN_SCHEMA = T.StructType([f for f in schemas.MOVE_LINES.fields if f.name in CLEAN_COLUMNS] + [
@@ -154,3 +154,42 @@ def budget_report(spark: SparkSession, location: str, now=d.NOW, out_dir: str |
     L = open_ledger(spark, location)
     budget.budget_report(L.budget_lines, L.analytic_lines, now).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def post_payment_run(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Post all payments across their units; returns the posted lines as stored.
+
+    Writes ``posted`` (lines and clearing lines) and ``rejects`` (payments that can't be posted, with
+    the reason and their invoices' units) under ``out_dir``.
+    """
+    out = out_dir or scratch_folder(spark, "payments")
+    L = open_ledger(spark, location)
+    tagged = stored(payments.tagged_payments(L.lines, L.moves, L.journals, L.partials, L.accounts), "tagged-payments")
+    entries = stored(payments.payment_entries(tagged, L.companies), "payment-entries")
+    entries.where("reason IS NOT NULL").select("move_id", "company_id", "reason", "invoice_units").write.mode(
+        "overwrite").parquet(f"{out}/rejects")
+    payments.posted_payments(tagged, entries).write.mode("overwrite").parquet(f"{out}/posted")
+    return spark.read.parquet(f"{out}/posted")
+
+
+def segment_report_run(spark: SparkSession, location: str, company_ids=(), branch_ids=(), unit_ids=(), journal_ids=(),
+                       date_from=d.DATE_FROM, date_to=d.DATE_TO, currency_id=d.REPORTING_CURRENCY,
+                       out_dir: str | None = None) -> DataFrame:
+    """Trial balance, partner ledger and ageing of the chosen segments in one currency.
+
+    The journal lines are read once: ``lines`` holds those in scope, converted. Writes ``trial_balance``,
+    ``partner_ledger`` and ``aged_balance`` beside it under ``out_dir`` and returns the trial balance.
+    """
+    out = out_dir or scratch_folder(spark, "segment_report")
+    L = open_ledger(spark, location)
+    segment_report.reporting_lines(
+        L.lines_between(None, date_to), L.branches, L.units, L.rates, date_to, company_ids, branch_ids, unit_ids, journal_ids,
+        currency_id).write.mode("overwrite").parquet(f"{out}/lines")
+    lines = mark_unique(spark.read.parquet(f"{out}/lines"))
+    matches = segment_report.reporting_matches(L.partials, L.companies, L.rates, date_to, currency_id)
+    for name, table in (
+            ("trial_balance", segment_report.segment_trial_balance(lines, L.accounts, date_from)),
+            ("partner_ledger", partners.partner_ledger_report(lines, L.accounts, matches, date_from, date_to)),
+            ("aged_balance", segment_report.segment_ageing(lines, L.accounts, L.partials, date_to))):
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/trial_balance")

@@ -118,6 +118,11 @@ TILLS = _struct(
     ("journal_id", ID),
 )
 
+ANALYTIC_ACCOUNTS = _struct(
+    ("id", ID), ("code", T.StringType()), ("name", T.StringType()), ("active", T.BooleanType()), ("company_id", ID),
+    ("operating_unit_ids", T.ArrayType(ID)),
+)
+
 TABLES = {
     "companies": COMPANIES,
     "branches": BRANCHES,
@@ -134,6 +139,7 @@ TABLES = {
     "warehouses": WAREHOUSES,
     "stock_locations": STOCK_LOCATIONS,
     "tills": TILLS,
+    "analytic_accounts": ANALYTIC_ACCOUNTS,
 }
 
 # Master tables have a fixed, small size and are safe to broadcast.

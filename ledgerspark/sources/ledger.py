@@ -123,6 +123,10 @@ class Ledger:
     def rates(self) -> DataFrame:
         return self._master("currency_rates")
 
+    @cached_property
+    def analytic_accounts(self) -> DataFrame:
+        return self._master("analytic_accounts")
+
     @cached_property
     def budget_lines(self) -> DataFrame:
         return self._master("budget_lines")

@@ -6,7 +6,7 @@ import pytest
 from ledgerspark.session import get_session
 
 TABLES = ("companies", "branches", "operating_units", "app_users", "accounts", "journals", "currency_rates",
-          "budget_lines", "moves", "move_lines", "partial_reconciles", "analytic_lines")
+          "budget_lines", "moves", "move_lines", "partial_reconciles", "analytic_lines", "analytic_accounts")
 
 
 def data_dir(name: str) -> str:
