@@ -14,15 +14,21 @@ Matches are an input: nothing is matched automatically.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.asof import as_of_join
+from ledgerspark.functions.components import connected_components
 from ledgerspark.functions.lines import dedupe
 from ledgerspark.functions.money import convert, money, scale, unit_rate, zero
 from ledgerspark.functions.running import running_total
+from ledgerspark.operators.ageing import matched_per_line
+from ledgerspark.operators.posting import _payment_invoices
+from ledgerspark.sources.tables import stored
 
 EPSILON = 0.00001
+_ROUNDS = 2
 
 
 def new_partner_bank_accounts(statement_lines: DataFrame) -> DataFrame:
@@ -38,8 +44,7 @@ def rejected_statement_lines(statement_lines: DataFrame, items: DataFrame, lines
     * ``numbered_line_without_entry``: the statement line has an entry number,
       but only payments, so that no entry would carry the number;
     * ``payment_already_linked``: an earlier statement line, by date and id,
-      links the same payment line. Lines rejected for the other reasons
-      don't count as earlier ones.
+      holds the same payment line. A rejected line holds nothing.
     """
     kinds = items.groupBy("statement_line_id").agg(F.bool_and(F.col("kind") == "payment").alias("_only_payments"))
     numbered = kinds.where("_only_payments").join(
@@ -52,10 +57,50 @@ def rejected_statement_lines(statement_lines: DataFrame, items: DataFrame, lines
     rejects = numbered.unionByName(settled)
     links = items.where(F.col("kind") == "payment").join(rejects, "statement_line_id", "left_anti").join(
         statement_lines.select(F.col("id").alias("statement_line_id"), "date"), "statement_line_id")
-    owners = links.groupBy("line_id").agg(F.min(F.struct("date", "statement_line_id")).alias("_first"))
-    again = links.join(owners, "line_id").where(F.col("statement_line_id") != F.col("_first.statement_line_id")).select(
-        "statement_line_id", F.lit("payment_already_linked").alias("reason"), "line_id")
-    return rejects.unionByName(again)
+    again = _held_before(links).select("statement_line_id", F.lit("payment_already_linked").alias("reason"), "line_id")
+    return stored(rejects.unionByName(again), "rejected-statement-lines")
+
+
+def _claims_in_order(claims: pd.DataFrame) -> pd.DataFrame:
+    """The claims on payments that an earlier statement line holds, found line after line."""
+    held, lost = set(), []
+    for _, own in claims.sort_values(["date", "statement_line_id"]).groupby(["date", "statement_line_id"], sort=False):
+        taken = own["line_id"].isin(held)
+        if taken.any():
+            lost.append(own[taken])
+        else:
+            held.update(own["line_id"])
+    return pd.concat([claims.iloc[:0], *lost])[["statement_line_id", "line_id"]]
+
+
+def _held_before(claims: DataFrame) -> DataFrame:
+    """The claims (statement_line_id, line_id, date) on payment lines that an earlier statement line holds.
+
+    Whether a line holds its payments depends on all earlier rivals. A few rounds settle payments with very many
+    claims: a line that comes first for all its payments holds them, and its rivals fall out. What is left are
+    chains of rivals; each chain is then gone through in order.
+    """
+    rivals = claims.groupBy("line_id").agg(F.min("statement_line_id").alias("_low"), F.max("statement_line_id").alias("_high"))
+    left = stored(claims.join(rivals.where("_low < _high").select("line_id"), "line_id", "left_semi").select(
+        "statement_line_id", "line_id", "date").distinct(), "rival-claims")
+    lost = left.where("false").select("statement_line_id", "line_id")
+    for _ in range(_ROUNDS):
+        if left.isEmpty():
+            return lost
+        first = left.groupBy("line_id").agg(F.min(F.struct("date", "statement_line_id")).alias("_first"))
+        judged = left.join(first, "line_id").groupBy("statement_line_id").agg(
+            F.bool_and(F.col("statement_line_id") == F.col("_first.statement_line_id")).alias("_holds"))
+        holders = stored(judged.where("_holds").select("statement_line_id"), "holders")
+        held = left.join(holders, "statement_line_id", "left_semi").select("line_id")
+        fallen = stored(left.join(holders, "statement_line_id", "left_anti").join(held, "line_id", "left_semi").select(
+            "statement_line_id", "line_id"), "fallen-claims")
+        decided = holders.union(fallen.select("statement_line_id"))
+        left = stored(left.join(decided, "statement_line_id", "left_anti"), "rival-claims")
+        lost = lost.union(fallen)
+    # Payments get negative numbers, apart from those of statement lines.
+    chains = connected_components(left.select("statement_line_id", (-1 - F.col("line_id")).alias("payment")), "statement_line_id", "payment")
+    chained = left.join(chains.withColumnRenamed("node", "statement_line_id"), "statement_line_id")
+    return lost.union(chained.groupBy("component").applyInPandas(_claims_in_order, "statement_line_id bigint, line_id bigint"))
 
 
 def statement_link_payments(statement_lines: DataFrame, items: DataFrame, lines: DataFrame, moves: DataFrame,
@@ -98,6 +143,27 @@ def statement_link_payments(statement_lines: DataFrame, items: DataFrame, lines:
         F.coalesce("_has_adjustments", F.lit(False)).alias("has_adjustments"), "reject_reason"))
 
 
+def paid_invoices(linked: DataFrame, lines: DataFrame, moves: DataFrame, partials: DataFrame) -> DataFrame:
+    """``(move_id, paid_date)``: invoices that are paid because a statement line posted their payment.
+
+    ``linked`` comes from ``statement_link_payments``. An invoice is paid once it has nothing left to
+    match and none of its payments is a draft any more.
+    """
+    now = linked.where("posted_date IS NOT NULL").select(F.col("move_id").alias("pay_move_id"), "posted_date").distinct()
+    paying = _payment_invoices(lines, moves, partials, moves.where("payment_id IS NOT NULL"))
+    drafts = moves.where("state = 'draft'").select(F.col("id").alias("pay_move_id")).join(now, "pay_move_id", "left_anti")
+    waiting = paying.join(drafts, "pay_move_id", "left_semi").select("inv_move_id")
+    paid = paying.join(now, "pay_move_id").groupBy("inv_move_id").agg(F.max("posted_date").alias("paid_date")).join(
+        waiting, "inv_move_id", "left_anti")
+    invoices = moves.where("move_type <> 'entry'").select(F.col("id").alias("inv_move_id"))
+    # Only matched lines have a residual to look at; an invoice's other lines are never matched.
+    matched = matched_per_line(partials).withColumnRenamed("line_id", "id")
+    still_open = dedupe(lines.select("id", F.col("move_id").alias("inv_move_id"), "balance")).join(matched, "id").where(
+        F.col("balance") + F.col("_matched") != 0).select("inv_move_id")
+    return paid.join(invoices, "inv_move_id", "left_semi").join(still_open, "inv_move_id", "left_anti").select(
+        F.col("inv_move_id").alias("move_id"), "paid_date")
+
+
 def statement_payments(statement_lines: DataFrame, linked: DataFrame, journals: DataFrame,
                        companies: DataFrame) -> DataFrame:
     """A payment for each statement line with counterparts or write-offs and a non-zero remainder.

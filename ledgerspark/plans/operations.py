@@ -41,6 +41,11 @@ def visible_lines_by_unit(spark, location, user_id=d.USER_ID) -> DataFrame:
     return access.visible_lines_by_unit(L.lines, L.users, user_id)
 
 
+def visible_analytic_accounts(spark, location, user_id=d.USER_ID) -> DataFrame:
+    L = open_ledger(spark, location)
+    return access.visible_analytic_accounts(L.analytic_accounts, L.users, user_id).select("id", "company_id", "operating_unit_ids")
+
+
 def visible_segments(spark, location) -> DataFrame:
     L = open_ledger(spark, location)
     return access.visible_segments(L.users, L.units, L.branches, L.companies)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ledgerspark import schemas
 from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
-from ledgerspark.operators import budget, checks, partners, payments, posting, segment_report
+from ledgerspark.operators import budget, checks, partners, payments, posting, segment_report, statements
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 from ledgerspark.sources.load import CLEAN_COLUMNS, validate_lines
@@ -193,3 +193,24 @@ def segment_report_run(spark: SparkSession, location: str, company_ids=(), branc
             ("aged_balance", segment_report.segment_ageing(lines, L.accounts, L.partials, date_to))):
         table.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/trial_balance")
+
+
+def process_bank_statements(spark: SparkSession, location: str, statement_lines: DataFrame, items: DataFrame,
+                            out_dir: str | None = None) -> DataFrame:
+    """Process bank statements from their lines to posted entries; returns the entries' lines as stored.
+
+    ``statement_lines`` and ``items`` are described in ``operators.statements``. Writes ``links`` (payments
+    linked, with what remains or why a line is rejected), ``payments`` (those still missing),
+    ``paid_invoices`` and ``entries`` under ``out_dir``.
+    """
+    out = out_dir or scratch_folder(spark, "bank_statements")
+    L = open_ledger(spark, location)
+
+    def keep(name: str, table: DataFrame) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
+    links = keep("links", statements.statement_link_payments(statement_lines, items, L.lines, L.moves, L.journals))
+    keep("payments", statements.statement_payments(statement_lines, links, L.journals, L.companies))
+    keep("paid_invoices", statements.paid_invoices(links, L.lines, L.moves, L.partials))
+    return keep("entries", statements.statement_entries(statement_lines, items, L.journals, L.lines, L.companies, L.rates))

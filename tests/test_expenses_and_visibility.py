@@ -55,6 +55,8 @@ def test_till_branch_reaches_every_document(spark):
                                    "id bigint, config_id bigint, session_id bigint, move_ids array<bigint>, picking_id bigint")
     lines = table(spark, "move_lines", [line(1, 1000, 10, debit=1, branch_id=9), line(2, 1000, 10, credit=1),
                                         line(3, 1001, 10, debit=1, branch_id=9)])
-    got = sorted((r["document"], r["document_id"], r["branch_id"]) for r in pos_branch(orders, tills, lines).collect())
+    stock_moves = spark.createDataFrame([(70, 7000), (71, 7001)], "id bigint, picking_id bigint")
+    got = sorted((r["document"], r["document_id"], r["branch_id"]) for r in pos_branch(orders, tills, lines, stock_moves).collect())
+    assert ("stock_move", 70, 5) in got and ("stock_move", 71, None) not in got
     assert ("line", 1, 5) in got and ("line", 2, 5) in got and ("line", 3, None) in got
     assert ("picking", 7000, 5) in got and ("session", 200, None) in got and ("entry", 1000, 5) in got

@@ -3,7 +3,7 @@
 from decimal import Decimal as D
 
 from ledgerspark.plans import reports
-from ledgerspark.sources.ledger import Ledger
+from ledgerspark.sources.ledger import Ledger, scoped_ledger
 from tests.builders import line, table
 
 
@@ -16,9 +16,9 @@ def test_trial_balance_and_ageing_of_one_branch(spark):
         line(3, 3, 10, debit=900, partner_id=7)])
     ledger.partials = table(spark, "partial_reconciles", [])
     ledger.rates = table(spark, "currency_rates", [])
-    one = reports.scoped_ledger(spark, ledger, branch_ids=[1])
+    one = scoped_ledger(spark, ledger, branch_ids=[1])
     balance = reports.trial_balance(spark, one, "2021-01-01", "2021-12-31").where("account_id = 10").first()
     assert balance["debit"] == D("5.00")
     aged = reports.aged_partner_balance(spark, one, "2021-06-30").collect()
     assert [r["total"] for r in aged] == [D("5.00")]
-    assert reports.scoped_ledger(spark, ledger, unit_ids=[]).lines.isEmpty() and ledger.lines.count() == 3
+    assert scoped_ledger(spark, ledger, unit_ids=[]).lines.isEmpty() and ledger.lines.count() == 3

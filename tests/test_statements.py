@@ -114,3 +114,46 @@ def test_statement_amounts_of_billions_and_of_zero(spark):
     rates = table(spark, "currency_rates", [dict(id=1, currency_id=2, company_id=1, name="2021-01-01", rate=4)])
     out = statements.statement_currency_amounts(sl, items, journals, companies, rates)
     assert {r["statement_line_id"]: r["amount"] for r in out.collect()} == {1: big / 2, 2: big / 4}
+
+
+def _claims(spark, claims):
+    """Statement lines of one day, each with the payment lines it claims."""
+    import datetime as dt
+    sl = spark.createDataFrame([(i, 10, 9, 1, 4, dt.date(2021, 1, 5), D("1"), None, None, 7, None, None, None) for i in claims], SL)
+    return sl, spark.createDataFrame([(i, "payment", p, None, None, "pay", None, None) for i, own in claims.items() for p in own], ITEM)
+
+
+def test_a_rejected_line_holds_no_payment(spark):
+    sl, items = _claims(spark, {1: [11], 2: [11, 12], 3: [12], 4: [13]})
+    rejected = statements.rejected_statement_lines(sl, items, table(spark, "move_lines", []))
+    assert [tuple(r) for r in rejected.collect()] == [(2, "payment_already_linked", 11)]
+
+
+def test_long_chains_and_popular_payments_are_settled_in_order(spark):
+    claims = {i: [i, i + 1] for i in range(1, 1001)}  # each line claims a payment of the one before
+    claims |= {i: [5000, 6000 + i % 7] for i in range(2000, 2300)}
+    held, want = set(), set()
+    for i, own in claims.items():
+        taken = held & set(own)
+        want |= {(i, p) for p in taken}
+        held |= set() if taken else set(own)
+    sl, items = _claims(spark, claims)
+    got = statements.rejected_statement_lines(sl, items, table(spark, "move_lines", []))
+    assert {r.statement_line_id for r in got.collect()} == {i for i, _ in want}
+    assert {(r.statement_line_id, r.line_id) for r in got.collect()} <= want
+
+
+def test_an_invoice_is_paid_when_its_last_draft_payment_is_posted(spark):
+    from tests.builders import partial
+    sl, items, lines, journals, _ = _setup(spark)
+    lines = lines.union(table(spark, "move_lines", [line(13, 100, 10, credit=200), line(14, 103, 10, credit=100), line(15, 104, 10, debit=50)]))
+    moves = table(spark, "moves", [dict(id=100, payment_id=1, state="draft", move_type="entry"), dict(id=102, state="posted", move_type="out_invoice"),
+                                   dict(id=103, payment_id=3, state="posted", move_type="entry"),
+                                   dict(id=104, state="posted", move_type="out_invoice")])
+    linked = statements.statement_link_payments(sl, items, lines, moves, journals)
+    both = [partial(1, 21, 13, 200, "2021-01-05"), partial(2, 21, 14, 100, "2021-01-05")]
+    paid = lambda rows, m=moves: [tuple(map(str, r)) for r in statements.paid_invoices(
+        linked, lines, m, table(spark, "partial_reconciles", rows)).collect()]
+    assert paid(both) == [("102", "2021-01-05")]
+    assert paid(both[:1]) == []  # 100 still open
+    assert paid(both, moves.withColumn("state", F.when(F.col("payment_id") > 0, "draft").otherwise("posted"))) == []
