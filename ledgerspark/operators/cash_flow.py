@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import as_date
 from ledgerspark.functions.lines import dedupe, posted
 from ledgerspark.functions.money import msum0, round2, zero
-
+from ledgerspark.sources.tables import stored
 
 
 def liquidity_accounts(journals: DataFrame, journal_ids: Sequence[int] | None = None) -> DataFrame:
@@ -41,19 +41,44 @@ def liquidity_entries(lines: DataFrame, journals: DataFrame, date_from, date_to,
     return ln.select("move_id").distinct()
 
 
-def _cash_lines(lines: DataFrame, journals: DataFrame, date_from, date_to, journal_ids):
-    """Posted distinct lines of cash entries, flagged when on a liquidity account."""
-    liq = liquidity_accounts(journals, journal_ids)
-    cash = liquidity_entries(lines, journals, date_from, date_to, journal_ids)
-    ln = dedupe(lines.where(posted()).select("id", "move_id", "account_id", "balance"))
-    ln = ln.join(cash, "move_id", "left_semi")
-    return ln.join(liq.select("account_id", F.lit(True).alias("_liq")), "account_id", "left").withColumn(
-        "_liq", F.coalesce("_liq", F.lit(False))), cash, liq
+def _matches(partials: DataFrame, date_from, date_to) -> DataFrame:
+    """The period's matches as seen from either line: ``id``, ``other_id`` and the amount ``m``, minus on the debit side."""
+    sides = F.array(F.struct(F.col("credit_move_id").alias("id"), F.col("debit_move_id").alias("other_id"), F.col("amount").alias("m")),
+                    F.struct(F.col("debit_move_id").alias("id"), F.col("credit_move_id").alias("other_id"), (-F.col("amount")).alias("m")))
+    return partials.where(F.col("max_date").between(F.lit(as_date(date_from)), F.lit(as_date(date_to)))).select(F.inline(sides))
+
+
+def cash_movements(lines: DataFrame, journals: DataFrame, partials: DataFrame, date_from, date_to,
+                   journal_ids: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """What all cash-flow figures of a period start from, written once: ``(entry_lines, settled)``.
+
+    ``entry_lines`` holds the posted lines of cash entries and of the entries they settle: ``is_cash`` tells
+    them apart, ``on_liquidity`` marks liquidity accounts, and ``matched`` sums the line's matches in the
+    period (plus on the credit side, minus on the debit side). ``settled`` sums the matches with
+    cash entries per settled entry and account.
+    """
+    liquid = liquidity_accounts(journals, journal_ids).select("account_id", F.lit(True).alias("on_liquidity"))
+    cash = stored(liquidity_entries(lines, journals, date_from, date_to, journal_ids), "cash-entries")
+    matches = _matches(partials, date_from, date_to)
+    per_line = matches.groupBy("id").agg(F.sum("m").alias("matched"))
+    narrow = lines.where(posted()).select("id", "move_id", "account_id", "balance")
 
+    ends = dedupe(narrow.join(per_line.select("id"), "id", "left_semi").drop("balance")).join(
+        cash.withColumn("is_cash", F.lit(True)), "move_id", "left").join(liquid, "account_id", "left")
+    ends = stored(ends, "matched-lines")
+    paying = ends.where("is_cash AND on_liquidity IS NULL").select("id")
+    paid = ends.where("is_cash IS NULL").select(F.col("id").alias("other_id"), "move_id", "account_id")
+    settled = stored(matches.join(paying, "id", "left_semi").join(paid, "other_id").groupBy("move_id", "account_id").agg(
+        F.sum("m").alias("paid")), "settled-entries")
 
-def _period_partials(partials: DataFrame, date_from, date_to) -> DataFrame:
-    return partials.where((F.col("max_date") >= F.lit(as_date(date_from)))
-                          & (F.col("max_date") <= F.lit(as_date(date_to))))
+    entries = cash.withColumn("is_cash", F.lit(True)).union(settled.select("move_id", F.lit(False)).distinct())
+    entry_lines = dedupe(narrow.join(entries, "move_id")).join(liquid, "account_id", "left").join(per_line, "id", "left")
+    return stored(entry_lines.withColumns({"on_liquidity": F.coalesce("on_liquidity", F.lit(False)),
+                                           "matched": F.coalesce("matched", zero())}), "cash-flow-lines"), settled
+
+
+def _unsettled(cash_lines: DataFrame) -> DataFrame:
+    return cash_lines.groupBy("account_id").agg(msum0(F.col("balance") + F.coalesce("matched", F.lit(0))).alias("amount"))
 
 
 def cash_flow_direct(lines: DataFrame, journals: DataFrame, partials: DataFrame, date_from, date_to,
@@ -63,54 +88,35 @@ def cash_flow_direct(lines: DataFrame, journals: DataFrame, partials: DataFrame,
     value = balance + partials (dated in the period) where the line is the
     credit side - those where it is the debit side.
     """
-    cl, _, _ = _cash_lines(lines, journals, date_from, date_to, journal_ids)
-    other = cl.where(~F.col("_liq"))
-    p = _period_partials(partials, date_from, date_to)
-    sides = F.array(F.struct(F.col("credit_move_id").alias("id"), F.col("amount").alias("m")),
-                    F.struct(F.col("debit_move_id").alias("id"), (-F.col("amount")).alias("m")))
-    per_line = p.select(F.explode(sides).alias("e")).select("e.*").groupBy("id").agg(F.sum("m").alias("_m"))
-    v = other.join(per_line, "id", "left")
-    return v.groupBy("account_id").agg(
-        msum0(F.col("balance") + F.coalesce("_m", F.lit(0))).alias("amount"))
+    cash = liquidity_entries(lines, journals, date_from, date_to, journal_ids)
+    per_line = _matches(partials, date_from, date_to).groupBy("id").agg(F.sum("m").alias("matched"))
+    other = lines.where(posted()).select("id", "move_id", "account_id", "balance").join(cash, "move_id", "left_semi").join(
+        liquidity_accounts(journals, journal_ids), "account_id", "left_anti")
+    return _unsettled(dedupe(other).join(per_line, "id", "left"))
 
 
-def _settled(lines: DataFrame, journals: DataFrame, partials: DataFrame, date_from, date_to, journal_ids):
-    """R(E, a): matches in the period between cash-entry lines and lines of other entries E.
-
-    Returns (R per entry and account, posted lines of those entries E).
-    """
-    cl, cash, _ = _cash_lines(lines, journals, date_from, date_to, journal_ids)
-    c = cl.where(~F.col("_liq")).select(F.col("id").alias("c_id"))
-    p = _period_partials(partials, date_from, date_to)
-    # Each partial seen from its cash side: c credit -> +amount, c debit -> -amount.
-    views = F.array(
-        F.struct(F.col("credit_move_id").alias("c_id"), F.col("debit_move_id").alias("x_id"),
-                 F.col("amount").alias("r")),
-        F.struct(F.col("debit_move_id").alias("c_id"), F.col("credit_move_id").alias("x_id"),
-                 (-F.col("amount")).alias("r")))
-    pv = p.select(F.explode(views).alias("v")).select("v.*").join(c, "c_id", "left_semi")
-    pl = dedupe(lines.where(posted()).select("id", "move_id", "account_id", "balance"))
-    x = pl.select(F.col("id").alias("x_id"), F.col("move_id").alias("E"), F.col("account_id").alias("a"))
-    r = pv.join(x, "x_id").join(cash.select(F.col("move_id").alias("E")), "E", "left_anti")
-    R = r.groupBy("E", "a").agg(F.sum("r").alias("R"))
-    e_lines = pl.join(R.select(F.col("E").alias("move_id")).distinct(), "move_id", "left_semi")
-    return R, e_lines
-
-
-def _ratios(R: DataFrame, e_lines: DataFrame) -> DataFrame:
-    T = e_lines.groupBy(F.col("move_id").alias("E"), F.col("account_id").alias("a")).agg(
-        F.sum("balance").alias("T"))
-    rt = R.join(T, ["E", "a"], "left")
-    per = rt.groupBy("E").agg(msum0("R").alias("sum_r"), msum0(F.coalesce("T", F.lit(0))).alias("sum_t"))
-    return per.withColumn("ratio", F.when(F.col("sum_t") != 0,
-                                          (F.col("sum_r") / F.col("sum_t")).cast("decimal(38,18)")))
+def _settled_accounts(entry_lines: DataFrame, settled: DataFrame) -> DataFrame:
+    """Balance and matches (``paid``, null if none) per settled entry and account, with the entry's sums over matched accounts."""
+    balances = entry_lines.where("NOT is_cash").groupBy("move_id", "account_id").agg(
+        F.sum("balance").cast("decimal(18,2)").alias("balance")).join(settled, ["move_id", "account_id"], "left")
+    sums = balances.where("paid IS NOT NULL").groupBy("move_id").agg(msum0("paid").alias("sum_r"), msum0("balance").alias("sum_t"))
+    return balances.join(sums, "move_id")
 
 
 def cash_paid_ratio(lines: DataFrame, journals: DataFrame, partials: DataFrame, date_from, date_to,
                     journal_ids: Sequence[int] | None = None) -> DataFrame:
     """Per entry settled in the period by cash entries: matched sum, balance sum and paid ratio."""
-    R, e_lines = _settled(lines, journals, partials, date_from, date_to, journal_ids)
-    return _ratios(R, e_lines).select(F.col("E").alias("move_id"), "sum_r", "sum_t", "ratio")
+    sums = _settled_accounts(*cash_movements(lines, journals, partials, date_from, date_to, journal_ids))
+    ratio = F.when(F.col("sum_t") != 0, (F.col("sum_r") / F.col("sum_t")).cast("decimal(38,18)"))
+    return sums.select("move_id", "sum_r", "sum_t").distinct().withColumn("ratio", ratio)
+
+
+def _allocated(entry_lines: DataFrame, settled: DataFrame) -> DataFrame:
+    share = ((F.col("balance") * F.col("sum_r")).cast("decimal(28,4)") / F.col("sum_t")).cast("decimal(38,12)")
+    part = (F.when((F.col("sum_t") != 0) & F.col("paid").isNull(), share)
+            .when((F.col("sum_t") == 0) & F.col("paid").isNotNull(), -F.col("paid")))
+    parts = _settled_accounts(entry_lines, settled).withColumn("part", part).where("part IS NOT NULL")
+    return parts.groupBy("account_id").agg(F.sum("part").alias("_sum")).select("account_id", round2(F.col("_sum")).alias("amount"))
 
 
 def cash_flow_allocated(lines: DataFrame, journals: DataFrame, partials: DataFrame, date_from, date_to,
@@ -119,21 +125,10 @@ def cash_flow_allocated(lines: DataFrame, journals: DataFrame, partials: DataFra
 
     Per account of such an entry with balance B: B x sum_r / sum_t when the
     entry has a non-zero balance on matched accounts and this account was not
-    matched; -R when that balance is zero and the account was matched. The
+    matched; minus the matches when that balance is zero and the account was matched. The
     per-account sum is rounded once.
     """
-    R, e_lines = _settled(lines, journals, partials, date_from, date_to, journal_ids)
-    ratios = _ratios(R, e_lines)
-    B = e_lines.groupBy(F.col("move_id").alias("E"), F.col("account_id").alias("a")).agg(
-        F.sum("balance").cast("decimal(18,2)").alias("B"))
-    j = B.join(R, ["E", "a"], "left").join(ratios.select("E", "sum_r", "sum_t"), "E")
-    share = ((F.col("B").cast("decimal(18,2)") * F.col("sum_r")).cast("decimal(28,4)")
-             / F.col("sum_t")).cast("decimal(38,12)")
-    contrib = (F.when((F.col("sum_t") != 0) & F.col("R").isNull(), share)
-               .when((F.col("sum_t") == 0) & F.col("R").isNotNull(), -F.col("R")))
-    out = j.where(contrib.isNotNull()).groupBy(F.col("a").alias("account_id")).agg(
-        F.sum(contrib).alias("_amount"))
-    return out.select("account_id", round2(F.col("_amount")).alias("amount"))
+    return _allocated(*cash_movements(lines, journals, partials, date_from, date_to, journal_ids))
 
 
 def liquidity_balance(lines: DataFrame, journals: DataFrame, date_from, date_to,
@@ -175,8 +170,8 @@ def cash_flow_statement(lines: DataFrame, journals: DataFrame, partials: DataFra
     """
     sec = sections if sections is not None else default_sections(accounts)
     company = accounts.select(F.col("id").alias("account_id"), "company_id")
-    flows = cash_flow_direct(lines, journals, partials, date_from, date_to, journal_ids).unionByName(
-        cash_flow_allocated(lines, journals, partials, date_from, date_to, journal_ids))
+    entry_lines, settled = cash_movements(lines, journals, partials, date_from, date_to, journal_ids)
+    flows = _unsettled(entry_lines.where("is_cash AND NOT on_liquidity")).unionByName(_allocated(entry_lines, settled))
     flows = flows.join(company, "account_id").join(sec, "account_id", "left").select(
         "company_id", F.coalesce("section", F.lit("other")).alias("line"), (-F.col("amount")).alias("amount"))
     cash = liquidity_balance(lines, journals, date_from, date_to, journal_ids).join(company, "account_id")

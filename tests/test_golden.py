@@ -265,3 +265,11 @@ def test_period_filter_modes(spark):
     assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="strict") == [3]
     assert ids(date_from="2021-01-01", date_to="2021-03-31", mode="strict", date_col="date_maturity") == []
     assert ids(date_to="2021-03-31", mode="initial") == [1, 2, 3]
+
+
+def test_cash_flow_statement_reads_the_ledger_once_after_its_movements(spark, small):
+    from ledgerspark.plans import reports
+    plan = reports.cash_flow_statement(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    # Opening and closing cash come from the ledger itself; a union repeats its branches in the plan.
+    assert sum("debit#" in s for s in scans) <= 8
