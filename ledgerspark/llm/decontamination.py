@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.rows import row_key, rows_without
 from ledgerspark.llm.words import Words, chunks, window_hashes
 from ledgerspark.sources.tables import stored
 
@@ -171,8 +172,7 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; columns as given."""
-    leaks = benchmark_leaks(docs, _items(benchmark), **options).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, benchmark_leaks(docs.select(row_key().alias("doc_id"), "text"), _items(benchmark), **options))
 
 
 def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:

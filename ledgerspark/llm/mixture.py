@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.rows import free_prefix
 from ledgerspark.sources.tables import stored
 
 WEIGHTS = (5, 2, 1)
@@ -65,6 +66,7 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
     size 0, a null source is a source of its own, and a source without words is taken once.
     """
     docs = docs.drop("source_size", "target", "copies")
+    own_source, own_seed = (f"{free_prefix(docs)}{name}" for name in ("source", "seed"))
     sized = stored(docs.select("doc_id", F.col("source").alias("_source"), word_count().alias("size")), "document-sizes")
     totals = sized.groupBy(F.col("_source").alias("source")).agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(totals, weights, most), "source-targets")
@@ -75,8 +77,9 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
                                 for n in range(seeds))))
     chosen = tried.select(F.col("source").alias("_source"), off["seed"].alias("_seed"))
     chosen = stored(chosen.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("source"), "source-seeds")
-    joined = docs.join(chosen, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("copies", _copies(F.col("_seed"))).drop("_source", "_seed")
+    chosen = chosen.withColumnsRenamed({"_source": own_source, "_seed": own_seed})
+    joined = docs.join(chosen, F.col("source").eqNullSafe(F.col(own_source)))
+    return joined.withColumn("copies", _copies(F.col(own_seed))).drop(own_source, own_seed)
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

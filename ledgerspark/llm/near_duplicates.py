@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.components import connected_components
+from ledgerspark.llm.rows import free_prefix
 from ledgerspark.llm.words import Words, chunks, mix, shingle_windows, shingles, window_hashes
 from ledgerspark.sources.tables import stored
 
@@ -214,11 +215,12 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
 
     Rows with a null ``doc_id`` stay. Of repeated rows with one id, one stays.
     """
+    rows = f"{free_prefix(docs)}rows"
     chosen = duplicate_groups(docs, **options).groupBy("doc_id").agg(
-        F.min("group_id").alias("_group"), F.count("*").alias("_rows")).where("doc_id = _group")
-    kept = docs.join(chosen.select(F.col("doc_id").alias("_id"), "_rows"), F.col("doc_id") == F.col("_id"))
-    once = kept.where("_rows = 1").select(docs.columns)
-    repeated = kept.where("_rows > 1").dropDuplicates(["doc_id"]).select(docs.columns)
+        F.min("group_id").alias("group"), F.count("*").alias(rows)).where("doc_id = group").drop("group")
+    kept = docs.join(chosen, "doc_id")
+    once = kept.where(f"{rows} = 1").select(docs.columns)
+    repeated = kept.where(f"{rows} > 1").dropDuplicates(["doc_id"]).select(docs.columns)
     return once.unionAll(repeated).unionAll(docs.where("doc_id IS NULL"))
 
 

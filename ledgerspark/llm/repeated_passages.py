@@ -1,11 +1,14 @@
-"""Passages that several documents share, by hashes of all windows that can be shared.
-
-A word belongs to a shared passage if one of the windows of the least length
-around it stands in another document too. To hash few windows, content selects
-places first: where the hash of the next few words is the smallest of its
-surroundings. A shared window selects the same place in every document, so only
-windows around places whose next words another document has are hashed, and
-each is looked up among those of all documents, however many share it.
+"""Passages that several documents share, by a sparse suffix array.
+
+A suffix of a document is its text from some place on. Only suffixes at places
+that content selects are kept: where the hash of the next few words is the
+smallest of its surroundings, so that a shared passage keeps the same places in
+every document. Sorted by their first words, suffixes that begin alike are
+neighbours, and comparing neighbours shows which places another document has.
+
+Around these places matches are extended to both sides: every window of the
+least length that holds the place is hashed and looked up among the windows of
+all other documents, however many share its words.
 """
 
 from __future__ import annotations
@@ -79,6 +82,28 @@ def _windows(length: int, least: int):
     return of_batches
 
 
+def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The suffixes whose neighbours in the sorted list begin alike in another document.
+
+    A run of alike suffixes may go on in the part of the list before or after this one, so the first and
+    last run count as shared; the windows around them decide.
+    """
+    held, shared = None, True  # the last run so far, if of one document alone; the last key, if shared
+    for batch in batches:
+        rows = pd.concat([held, batch]).drop_duplicates()
+        if rows.empty:
+            continue
+        key, doc = rows["key"].to_numpy(), rows["doc_id"].to_numpy()
+        start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        several = np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start)
+        several[0] |= shared is True or key[0] == shared
+        held = rows.iloc[:0] if several[-1] else rows.iloc[start[-1]:]
+        shared = key[-1] if several[-1] else None
+        yield rows[np.repeat(several, np.diff(np.r_[start, len(key)]))]
+    if held is not None:
+        yield held
+
+
 def _in_several(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` has more than one ``doc_id``."""
     several = rows.groupBy(key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
@@ -96,9 +121,10 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """
     length = least - GAP + 1
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).dropna()
-    keys = stored(texts.mapInPandas(_keys(length), "key bigint, doc_id bigint"), "passage-keys")
+    suffixes = stored(texts.mapInPandas(_keys(length), "key bigint, doc_id bigint"), "suffixes")
+    in_order = suffixes.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     # One row per document: its keys are no more than its words.
-    shared = _in_several(keys, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    shared = in_order.mapInPandas(_alike, "key bigint, doc_id bigint").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     windows = stored(texts.join(shared, "doc_id").select("doc_id", "text", "keys").mapInPandas(
         _windows(length, least), "window bigint, doc_id bigint, start bigint"), "passage-windows")
     in_order = Window.partitionBy("doc_id").orderBy("start")

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.rows import free_prefix
 from ledgerspark.sources.tables import stored
 
 SHARD_BYTES = 16 << 20
@@ -80,17 +81,18 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         entries = level if entries is None else entries.unionByName(level)
     entries = stored(entries, "directory")
     depths = sorted(r["last"] for r in entries.select("last").distinct().collect())
-    placed = docs.withColumn("n_bytes", size).withColumn("_key", key)
+    own = free_prefix(docs)
+    placed = docs.withColumn("n_bytes", size).withColumn(f"{own}key", key)
     found = []
     for n, last in enumerate(depths):
         slots = entries.where(F.col("last") == last).select(
-            F.col("slot").alias(f"_slot{n}"), F.col("shard").alias(f"_shard{n}"), F.col("shard_bytes").alias(f"_bytes{n}"))
-        placed = placed.join(slots, F.call_function("shiftright", F.col("_key"), F.lit(BITS - last)) == F.col(f"_slot{n}"), "left")
+            F.col("slot").alias(f"{own}slot{n}"), F.col("shard").alias(f"{own}shard{n}"), F.col("shard_bytes").alias(f"{own}bytes{n}"))
+        placed = placed.join(slots, F.call_function("shiftright", F.col(f"{own}key"), F.lit(BITS - last)) == F.col(f"{own}slot{n}"), "left")
         found.append(n)
     if not found:
         return placed.select(*docs.columns, F.lit("").alias("shard"), F.lit(0).cast("bigint").alias("shard_bytes"), "n_bytes")
-    return placed.select(*docs.columns, F.coalesce(*(f"_shard{n}" for n in found)).alias("shard"),
-                         F.coalesce(*(f"_bytes{n}" for n in found)).alias("shard_bytes"), "n_bytes")
+    return placed.select(*docs.columns, F.coalesce(*(f"{own}shard{n}" for n in found)).alias("shard"),
+                         F.coalesce(*(f"{own}bytes{n}" for n in found)).alias("shard_bytes"), "n_bytes")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

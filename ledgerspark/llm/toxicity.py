@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.rows import row_key, rows_without
 from ledgerspark.llm.words import Words, chunks, mix, window_hashes
 
 SAMPLE = 4000
@@ -182,10 +183,10 @@ def held_out(doc_id: str = "doc_id"):
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit the model to at most ``sample`` labelled documents that are not held out, the first by a hash of their ids.
 
-    Only whole texts and labels are read.
+    Only whole texts and labels are read. A document with several labels is toxic if one of them says so.
     """
     marked = labels.select("doc_id", "toxic").where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out())
-    chosen = marked.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).where("text IS NOT NULL").join(
         chosen, "doc_id").select("text", "toxic").toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
@@ -194,8 +195,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``; columns as given."""
     model = learn(docs, labels, sample)
-    rejected = score_documents(docs, model).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, score_documents(docs.select(row_key().alias("doc_id"), "text"), model).where(F.col("score") >= threshold))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = BEST) -> D
 
     ``vectors`` has ``vec_id``, ``dims`` (each once in a row) and integer
     ``weights``; what is not listed is 0. Every row is a candidate, but not for
-    a query with its own id. Rows with a null in one of these columns take no part.
+    a query with its own id. A repeated row is one query, but as many candidates. Rows with a null in one of
+    these columns take no part.
     """
     vectors = stored(vectors.select("vec_id", "dims", "weights", is_query.alias("is_query")).dropna(
         subset=["vec_id", "dims", "weights"]), "vectors")
@@ -58,8 +59,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = BEST) -> D
     of_all = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = vectors.select("vec_id", "dims", "weights", F.pmod(turn, F.lit(blocks)).cast("int").alias("block")).withColumn(
         "query_block", of_all(query_blocks))
-    queries = vectors.where("is_query").select(F.col("vec_id").alias("query_id"), "dims", "weights", F.pmod(
-        turn, F.lit(query_blocks)).cast("int").alias("query_block")).withColumn("block", of_all(blocks))
+    queries = vectors.where("is_query").groupBy(F.col("vec_id").alias("query_id")).agg(
+        F.min(F.struct("dims", "weights")).alias("own")).select("query_id", "own.*", F.pmod(
+            F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("query_block")).withColumn("block", of_all(blocks))
 
     def cell(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if block.empty or asked.empty:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import chats, hosts, language_model, toxicity
-from ledgerspark.llm.decontamination import benchmark_leaks, split_answer
+from ledgerspark.llm.decontamination import benchmark_leaks, split_answer, without_leaks
 from ledgerspark.llm.mixture import mix_sources, with_copies
+from ledgerspark.llm.near_duplicates import one_per_group
 from ledgerspark.llm.repeated_passages import repeated_passages
 from ledgerspark.llm.sharding import assign_shards
 from ledgerspark.llm.vector_search import quantised, top_inner_products
@@ -221,3 +222,52 @@ def test_subdomains_of_a_site_share_evidence_under_any_suffix(spark):
     assert len(share) == len(rows) and all((share[f"new.{site}"] > 0.5) == bad for site, bad in sites.items())
     parts = {r.host: (r.suffix, r.domain) for r in hosts._with_domains(outcomes.select("host"), ["*.ck", "!www.ck"]).collect()}
     assert parts["new.www.ck"] == ("ck", "www.ck") and parts["new.bad.gov.ck"] == ("gov.ck", "bad.gov.ck")
+
+
+def test_passages_equal_those_found_window_by_window(spark):
+    rng = random.Random(2)
+    pool = [prose(f"part {i}", rng.randrange(20, 90)).split() for i in range(12)]
+    texts = {i: [w for n in range(rng.randrange(1, 6)) for w in (rng.choice(pool) if n % 2 else prose(f"{i} {n}", 15).split())]
+             for i in range(120)}
+    texts[200] = texts[3]
+    rows = [(i, " ".join(words), "s", 1, 1) for i, words in texts.items()]
+    windows = {}
+    for i, words in texts.items():
+        for n in range(len(words) - 49):
+            windows.setdefault(tuple(words[n:n + 50]), set()).add(i)
+    want = {(i, n + k) for i, words in texts.items() for n in range(len(words) - 49)
+            if len(windows[tuple(words[n:n + 50])]) > 1 for k in range(50)}
+    frame = spark.createDataFrame([*rows, rows[5], rows[5]], DOCS)
+    got = repeated_passages(frame.repartition(3)).collect()
+    assert {(r.doc_id, k) for r in got for k in range(r.start, r.end)} == want
+    assert repeated_passages(frame.where("false")).count() == 0
+
+
+def test_a_repeated_query_is_one_query(spark):
+    vectors = quantised(spark.createDataFrame([(i, [float(i), 1.0]) for i in [0, 0, 0, *range(1, 30)]], "vec_id bigint, embedding array<float>"))
+    got = top_inner_products(vectors, F.col("vec_id") == 0, 10).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(n, n) for n in range(1, 11)]
+
+
+def test_stages_take_any_column_names_and_missing_ids(spark):
+    """``grumble`` stands in for an insult."""
+    leak, insult = prose("leak", 30), "you grumble there " * 3
+    own = ["_rows", "_id", "_seed", "_key", "_source", "_slot0", "group", "__key"]
+    rows = [(i, prose(i, 40), f"s{i % 2}") for i in range(30)] + [(None, leak, "s0"), (40, leak, None), (None, insult, "s1"), (None, None, None),
+                                                                  (41, prose(3, 40), "s0"), (5, prose(5, 40), "s1"), (None, prose(77, 40), "s1")]
+    docs = spark.createDataFrame([(*r, *[7] * len(own)) for r in rows], "doc_id bigint, text string, source string, " + ", ".join(
+        f"{c} int" for c in own))
+    texts = lambda df: Counter(r.text for r in df.collect())
+    every = Counter(t for _, t, _ in rows)
+    items = spark.createDataFrame([(1, leak)], "item_id bigint, text string")
+    clean = without_leaks(docs, items)
+    assert clean.columns == docs.columns and texts(clean) == every - Counter({leak: 2})
+    training = spark.createDataFrame([(i, insult if i % 2 else prose(i, 9)) for i in range(1000, 1200)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000, 1200)] + [(1001, 0)], "doc_id bigint, toxic int")
+    polite = toxicity.without_toxic(docs.unionByName(training, allowMissingColumns=True), labels)
+    assert polite.columns == docs.columns and texts(polite)[insult] == 0 and polite.where("doc_id IS NULL").count() == 3
+    once = one_per_group(docs)
+    assert once.columns == docs.columns and texts(once) == every - Counter({leak: 0, prose(3, 40): 1, prose(5, 40): 1})
+    sharded = assign_shards(docs, 2000)
+    assert sharded.columns == [*docs.columns, "shard", "shard_bytes", "n_bytes"] and {r["_key"] for r in sharded.collect()} == {7}
+    assert {r["_seed"] for r in with_copies(docs).collect()} == {7}
