@@ -2,9 +2,9 @@
 
 Each micro-batch stores its (distinct) lines in a received-lines table
 partitioned by entry block, then re-posts every entry the batch touched from
-all lines received for it so far. While lines are missing, an entry doesn't
-balance and stands among the rejects. After every batch the output is what the
-batch job makes of the lines received. Every batch writes, under its batch id, the posted
+all lines received for it so far. An entry's first lines may balance by
+themselves, so an entry counts as complete only when a later batch brought no
+line for it, or when the input has ended; until then it is in neither output. Every batch writes, under its batch id, the posted
 rows and a version row for each touched entry; the current output keeps, per
 entry, the rows of its latest version. Rewriting a batch id after a restart
 replaces exactly what that batch wrote, so nothing is lost or doubled.
@@ -72,18 +72,24 @@ def run(spark: SparkSession, source: str, moves: DataFrame, companies: DataFrame
     q.awaitTermination()
 
 
-def _latest(spark: SparkSession, work_dir: str, name: str, schema: T.StructType) -> DataFrame:
+def _latest(spark: SparkSession, work_dir: str, name: str, schema: T.StructType, input_ended: bool) -> DataFrame:
     versions = spark.read.schema(_VERSIONS).parquet(f"{work_dir}/versions")
     last = versions.groupBy("move_id").agg(F.max("batch_id").alias("batch_id"))
+    if not input_ended:
+        last = last.where(F.col("batch_id") < F.lit(versions.agg(F.max("batch_id")).first()[0]))
     rows = spark.read.schema(schema).parquet(f"{work_dir}/{name}")
     return rows.join(last, ["move_id", "batch_id"], "left_semi").drop("batch_id")
 
 
-def current_posted(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Posted lines and clearing lines of every entry, as of its latest version."""
-    return _latest(spark, work_dir, "posted", _POSTED).select(
+def current_posted(spark: SparkSession, work_dir: str, input_ended: bool = False) -> DataFrame:
+    """Posted lines and clearing lines of every complete entry, as of its latest version.
+
+    ``input_ended`` says that no more lines will come, so that the last batch's entries are complete too.
+    """
+    return _latest(spark, work_dir, "posted", _POSTED, input_ended).select(
         "move_id", "line_id", "operating_unit_id", "account_id", "debit", "credit", "balance", "is_clearing")
 
 
-def current_rejects(spark: SparkSession, work_dir: str) -> DataFrame:
-    return _latest(spark, work_dir, "rejects", _REJECTS)
+def current_rejects(spark: SparkSession, work_dir: str, input_ended: bool = False) -> DataFrame:
+    """Complete entries that can't be posted, with the reason."""
+    return _latest(spark, work_dir, "rejects", _REJECTS, input_ended)

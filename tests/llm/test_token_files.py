@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from ledgerspark.llm.token_files import read_tokens, with_checksums, write_tokens
 
 DOCS = "doc_id bigint, text string, part int, tokens string"
-WORDS = ["Hello", "don't", "ΣΑΣ", "café", "x1,2", "<|endoftext|>", "　", "\x1c", " y", "ﬁ", "12", "'s", "e", "́", "\n", "\t"]
+WORDS = ["Hello", "don't", "ΣΑΣ", "café", "x1,2", "<|endoftext|>", "　", "\x1c", " y", "ﬁ", "12", "'s", "e", "́", "\n", "\t",
+         "end.", "end'.", "(end).", "a.b,", "s's!?", "é.", "<|endoftext|>."]
 
 
 def texts():
