@@ -32,7 +32,7 @@ def rates_as_of(rates: DataFrame, as_of) -> DataFrame:
         F.max_by("rate", "name").alias("rate"), F.max("name").alias("rate_date"))
 
 
-def _with_rate(df: DataFrame, table: DataFrame, currency_col: str, name: str) -> DataFrame:
+def rate_of(df: DataFrame, table: DataFrame, currency_col: str, name: str) -> DataFrame:
     """Join the as-of rate of ``currency_col`` for the row's company as ``name`` (1 if none)."""
     r = table.select(F.col("currency_id").alias("_cur_" + name), F.col("company_id").alias("_co_" + name),
                      F.col("rate").alias("_r_" + name))
@@ -50,8 +50,8 @@ def to_reporting_currency(lines: DataFrame, rates: DataFrame, currency_id: int,
     table = rates_as_of(rates, as_of)
     ln = dedupe(lines.select("id", "company_id", "company_currency_id", "debit", "credit", "balance"))
     ln = ln.withColumn("_target", F.lit(int(currency_id)).cast("bigint"))
-    ln = _with_rate(ln, table, "_target", "_num")
-    ln = _with_rate(ln, table, "company_currency_id", "_den")
+    ln = rate_of(ln, table, "_target", "_num")
+    ln = rate_of(ln, table, "company_currency_id", "_den")
     return ln.select("id", *[convert(F.col(c), F.col("_num"), F.col("_den")).alias(c)
                              for c in ("debit", "credit", "balance")])
 
@@ -61,8 +61,8 @@ def convert_lines(lines: DataFrame, rates: DataFrame, currency_id: int, as_of,
     """The same conversion applied in place to a line DataFrame (other columns kept)."""
     table = rates_as_of(rates, as_of)
     ln = lines.withColumn("_target", F.lit(int(currency_id)).cast("bigint"))
-    ln = _with_rate(ln, table, "_target", "_num")
-    ln = _with_rate(ln, table, "company_currency_id", "_den")
+    ln = rate_of(ln, table, "_target", "_num")
+    ln = rate_of(ln, table, "company_currency_id", "_den")
     for c in amounts:
         ln = ln.withColumn(c, convert(F.col(c), F.col("_num"), F.col("_den")))
     return ln.drop("_target", "_num", "_den")
@@ -119,8 +119,8 @@ def consolidated_balance_by_code(lines: DataFrame, accounts: DataFrame, companie
                 .select("id", "company_id", "account_id", "company_currency_id", "balance"))
     ln = ln.join(group, "company_id")
     table = rates_as_of(rates, d)
-    ln = _with_rate(ln, table, "_target", "_num")
-    ln = _with_rate(ln, table, "company_currency_id", "_den")
+    ln = rate_of(ln, table, "_target", "_num")
+    ln = rate_of(ln, table, "company_currency_id", "_den")
     ln = ln.withColumn("balance", convert(F.col("balance"), F.col("_num"), F.col("_den")))
     codes = accounts.select(F.col("id").alias("account_id"), "code")
     return ln.join(codes, "account_id").groupBy("code").agg(

@@ -6,6 +6,8 @@ opening balances, fiscal-year resets and carried balances all matter.
 
 import datetime as dt
 
+from ledgerspark.operators.statement_layout import StatementLine
+
 DATE_FROM = dt.date(2023, 4, 1)
 DATE_TO = dt.date(2023, 9, 30)
 AS_OF = dt.date(2023, 9, 30)
@@ -43,3 +45,22 @@ UPSERT_CUTOFFS = (
     dt.datetime(2022, 1, 1), dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1),
     dt.datetime(2025, 1, 1), dt.datetime(2026, 6, 1),
 )
+RETAINED_EARNINGS = "310000"
+EXCHANGE_GAIN, EXCHANGE_LOSS = "470000", "670000"
+# name, parent, accounts, sign, movement, weight
+STATEMENT = (
+    StatementLine("result"),
+    StatementLine("operating_result", "result"),
+    StatementLine("gross_margin", "operating_result"),
+    StatementLine("sales", "gross_margin", "code LIKE '40%' OR code LIKE '41%'", -1, True),
+    StatementLine("cost_of_goods", "gross_margin", "code LIKE '50%'", 1, True, -1),
+    StatementLine("overheads", "operating_result", None, 1, True, -1),
+    StatementLine("staff", "overheads", "code IN ('620000', '630000')", 1, True),
+    StatementLine("premises", "overheads", "code IN ('610000', '640000')", 1, True),
+    StatementLine("other_overheads", "overheads", "code IN ('650000', '660000', '680000')", 1, True),
+    StatementLine("other_income", "result", "code LIKE '45%'", -1, True),
+    StatementLine("exchange_differences", "result", "code IN ('470000', '670000')", -1, True),
+    StatementLine("net_assets"),
+    StatementLine("assets", "net_assets", "internal_group = 'asset'"),
+    StatementLine("liabilities", "net_assets", "internal_group = 'liability'", -1, False, -1),
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import (ageing, cash_flow, currency, general_ledger as gl, journals, partners,
-                                   tax)
+                                   statement_layout, tax)
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 
@@ -98,6 +98,13 @@ def financial_statement(spark, location, date_to=d.DATE_TO, comparison_date_to=d
     return gl.financial_statement(L.lines_between(None, max(str(date_to), str(comparison_date_to))), L.accounts, date_to, comparison_date_to, segments)
 
 
+def statement_by_layout(spark, location, layout=d.STATEMENT, date_to=d.DATE_TO, comparison_date_to=d.COMPARISON_PERIODS[1][1],
+                        segments=("company_id", "operating_unit_id")) -> DataFrame:
+    L = open_ledger(spark, location)
+    return statement_layout.laid_out_statement(L.lines_between(None, max(str(date_to), str(comparison_date_to))), L.accounts, layout,
+                                               date_to, comparison_date_to, segments)
+
+
 def partner_sums(spark, location, date_from=d.DATE_FROM, date_to=d.DATE_TO, partner_id=None) -> DataFrame:
     L = open_ledger(spark, location)
     return partners.partner_sums(L.lines_between(None, date_to), L.accounts, date_from, date_to, partner_id)

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from ledgerspark import schemas
 from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
-from ledgerspark.operators import budget, checks, partners, payments, posting, segment_report, statements
+from ledgerspark.operators import (budget, checks, invoice_cube as cube, partners, payments, period_end, posting, segment_report,
+                                   statements)
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 from ledgerspark.sources.load import CLEAN_COLUMNS, validate_lines
@@ -214,3 +215,51 @@ def process_bank_statements(spark: SparkSession, location: str, statement_lines:
     keep("payments", statements.statement_payments(statement_lines, links, L.journals, L.companies))
     keep("paid_invoices", statements.paid_invoices(links, L.lines, L.moves, L.partials))
     return keep("entries", statements.statement_entries(statement_lines, items, L.journals, L.lines, L.companies, L.rates))
+
+
+def invoice_cube(spark: SparkSession, location: str, cuts=None, move_types=None, states=None, partner_ids=None,
+                 out_dir: str | None = None) -> DataFrame:
+    """Invoice lines counted and summed for each set of dimensions in ``cuts``; returns the cuts as stored.
+
+    Writes ``cells``, from which ``operators.invoice_cube.invoice_cuts`` answers any further question without
+    reading journal lines, and ``cuts`` under ``out_dir``.
+    """
+    out = out_dir or scratch_folder(spark, "invoice_cube")
+    L = open_ledger(spark, location)
+    cube.invoice_cells(L.lines, L.moves, L.accounts).write.mode("overwrite").parquet(f"{out}/cells")
+    cube.invoice_cuts(spark.read.parquet(f"{out}/cells"), cuts, move_types, states, partner_ids).write.mode("overwrite").parquet(
+        f"{out}/cuts")
+    return spark.read.parquet(f"{out}/cuts")
+
+
+def close_fiscal_year(spark: SparkSession, location: str, year: int = d.YEAR, code: str = d.RETAINED_EARNINGS,
+                      out_dir: str | None = None) -> DataFrame:
+    """Close a fiscal year: bring income and expense accounts to 0 and their result to retained earnings.
+
+    Writes ``entries`` (the lines, dated 31 December; those of one company, branch and unit form an entry) and ``missing`` (companies
+    with a result but no account with ``code``) under ``out_dir``, and returns the lines.
+    """
+    out = out_dir or scratch_folder(spark, "closing")
+    L = open_ledger(spark, location)
+    results = stored(period_end.results_to_close(L.lines_between(None, f"{year}-12-31"), L.accounts, year), "results")
+    period_end.closing_lines(results, L.accounts, code).withColumn("date", F.lit(f"{year}-12-31").cast("date")).write.mode(
+        "overwrite").parquet(f"{out}/entries")
+    results.select("company_id").distinct().join(period_end.account_with_code(L.accounts, code), "company_id", "left_anti").write.mode(
+        "overwrite").parquet(f"{out}/missing")
+    return spark.read.parquet(f"{out}/entries").drop("date")
+
+
+def revalue_foreign_balances(spark: SparkSession, location: str, as_of=d.AS_OF, gain_code: str = d.EXCHANGE_GAIN,
+                             loss_code: str = d.EXCHANGE_LOSS, out_dir: str | None = None) -> DataFrame:
+    """Open foreign-currency balances at the closing rate, with the unrealised exchange difference.
+
+    Writes ``balances`` and ``entries``, which book the differences, under ``out_dir``; returns the balances.
+    """
+    out = out_dir or scratch_folder(spark, "revaluation")
+    L = open_ledger(spark, location)
+    period_end.foreign_balances(L.lines_between(None, as_of), L.accounts, L.partials, L.rates, as_of).write.mode("overwrite").parquet(
+        f"{out}/balances")
+    balances = spark.read.parquet(f"{out}/balances")
+    period_end.revaluation_entries(balances, L.accounts, gain_code, loss_code).withColumn("date", F.lit(str(as_of)).cast("date")).write.mode(
+        "overwrite").parquet(f"{out}/entries")
+    return balances
