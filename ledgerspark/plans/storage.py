@@ -77,15 +77,16 @@ def merge_by_id(spark: SparkSession, batch: DataFrame, target: str, staging: str
 
     The table is partitioned by ``id div block_size``, so an id always lives in
     the same partition whatever its other values. Only the partitions the
-    batch touches are read (a semi join, pruned at run time), merged (the
-    batch wins), staged, and written back with dynamic partition overwrite.
+    batch touches are read, merged (the batch wins), staged, and written back
+    with dynamic partition overwrite. Their numbers, one per ``block_size``
+    ids, are a plain filter on the partition column.
     """
     schema = with_partition_columns(batch.schema, {"id_block": T.LongType()})
     b = batch.withColumn("id_block", F.floor(F.col("id") / block_size).cast("bigint"))
     if table_exists(spark, target, schema):
         current = spark.read.schema(schema).parquet(target)
-        touched = b.select("id_block").distinct()
-        kept = current.join(touched, "id_block", "left_semi").join(b.select("id"), "id", "left_anti")
+        touched = [r.id_block for r in b.select("id_block").distinct().collect()]
+        kept = current.where(F.col("id_block").isin(touched)).join(b.select("id"), "id", "left_anti")
         merged = kept.unionByName(b)
     else:
         merged = b

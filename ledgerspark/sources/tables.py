@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerspark.functions.clustering import along_path
 from ledgerspark.session import checkpoint_dir
 
 
@@ -39,8 +40,15 @@ def with_partition_columns(schema: T.StructType, extra: dict[str, T.DataType]) -
 
 
 def write_by_company_year(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by company and year of ``date``, replacing only the partitions present."""
-    (df.withColumn("year", F.year("date")).write.mode("overwrite")
+    """Write journal lines partitioned by company and year of ``date``, replacing only the partitions present.
+
+    Rows are dealt by range, so that a partition has few files and a large one is still written by many tasks. Within it they lie along
+    a path through days, accounts and partners: a read for any of these skips most files and row groups.
+    """
+    placed = along_path(df, "company_id", {"_day": F.dayofyear("date"), "_account": F.col("account_id"), "_partner": F.col("partner_id")},
+                         "_place").withColumn("year", F.year("date"))
+    order = ("company_id", "year", "_place", "account_id", "partner_id")
+    (placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("_place").write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("company_id", "year").parquet(path))
 
