@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import (ageing, cash_flow, currency, general_ledger as gl, journals, partners,
-                                   statement_layout, tax)
+                                   planning, statement_layout, tax)
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 
@@ -260,3 +260,18 @@ def localized_accounts(spark, location, lang=d.LANG) -> DataFrame:
 def consolidated_balance_by_code(spark, location, root_company=d.ROOT_COMPANY, as_of=d.AS_OF) -> DataFrame:
     L = open_ledger(spark, location)
     return currency.consolidated_balance_by_code(L.lines, L.accounts, L.companies, L.rates, root_company, as_of)
+
+
+def cash_forecast(spark, location, as_of=d.AS_OF) -> DataFrame:
+    L = open_ledger(spark, location)
+    return planning.cash_forecast(L.lines_between(None, as_of), L.accounts, L.journals, L.companies, L.partials, as_of)
+
+
+def late_payment_interest(spark, location, date_from=d.DATE_FROM, date_to=d.DATE_TO, rate=8) -> DataFrame:
+    L = open_ledger(spark, location)
+    return planning.late_payment_interest(L.lines_between(None, date_to), L.accounts, L.partials, date_from, date_to, rate)
+
+
+def allocate_shared_costs(spark, location) -> DataFrame:
+    L = open_ledger(spark, location)
+    return planning.allocate_shared_costs(L.lines, L.accounts)
