@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from ledgerspark import schemas
 from ledgerspark.functions.lines import dedupe, mark_unique
 from ledgerspark.functions.money import msum0
-from ledgerspark.operators import (budget, checks, invoice_cube as cube, partners, payments, period_end, posting, segment_report,
-                                   statements)
+from ledgerspark.operators import (budget, checks, invoice_cube as cube, netting, partners, payments, period_end, posting,
+                                   segment_report, statements)
 from ledgerspark.plans import defaults as d
 from ledgerspark.sources.ledger import open_ledger
 from ledgerspark.sources.load import CLEAN_COLUMNS, validate_lines
@@ -264,3 +264,20 @@ def revalue_foreign_balances(spark: SparkSession, location: str, as_of=d.AS_OF,
     period_end.revaluation_entries(balances, L.accounts, gain_code, loss_code).withColumn("date", F.lit(str(as_of)).cast("date")).write.mode(
         "overwrite").parquet(f"{out}/entries")
     return balances
+
+
+def net_partner_balances(spark: SparkSession, location: str, as_of=d.AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Offset each partner's open receivables and payables, oldest first; returns the netted lines.
+
+    Writes ``netted``, ``entries`` (balanced, also per operating unit in self-balanced companies) and ``rejects`` (entries that
+    need a missing clearing account) under ``out_dir``.
+    """
+    out = out_dir or scratch_folder(spark, "netting")
+    L = open_ledger(spark, location)
+    items = stored(netting.open_partner_items(L.lines_between(None, as_of), L.accounts, L.partials, as_of), "open-items")
+    netting.net_partner_balances(items).write.mode("overwrite").parquet(f"{out}/netted")
+    netted = spark.read.parquet(f"{out}/netted")
+    entries, rejects = netting.netting_entries(netted, L.companies)
+    entries.write.mode("overwrite").parquet(f"{out}/entries")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return netted.select("company_id", "partner_id", "line_id", "account_id", "residual", "netted")
