@@ -8,7 +8,7 @@ are keyed by ``(move_id, operating_unit_id)``, so re-running never duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.lines import account_flags, dedupe, posted
@@ -23,20 +23,24 @@ def unit_imbalance(lines: DataFrame) -> DataFrame:
         msum0(F.col("debit") - F.col("credit")).alias("imbalance"), F.count("*").alias("line_count"))
 
 
-def _unit_sums(ln: DataFrame) -> DataFrame:
-    """Per entry and non-null unit, S = sum(debit - credit), and the entry's number of units."""
-    s = ln.where(F.col("operating_unit_id").isNotNull()).groupBy("move_id", "company_id", "operating_unit_id").agg(
-        F.sum(F.col("debit") - F.col("credit")).cast("decimal(18,2)").alias("S"))
-    n = s.groupBy("move_id").agg(F.count("*").alias("_units"))
-    return s.join(n, "move_id")
+def _entry_units(ln: DataFrame, companies: DataFrame) -> DataFrame:
+    """Per entry, company and unit, S = sum(debit - credit), and whether the unit needs a clearing line.
+
+    That is so for unbalanced units of multi-unit entries in self-balanced companies; ``account_id`` is the clearing account.
+    """
+    sb = companies.where(F.col("ou_is_self_balanced")).select(
+        F.col("id").alias("company_id"), F.col("inter_ou_clearing_account_id").alias("account_id"), F.lit(True).alias("_self_balanced"))
+    s = ln.groupBy("move_id", "company_id", "operating_unit_id").agg(
+        F.sum(F.col("debit") - F.col("credit")).cast("decimal(18,2)").alias("S")).join(sb, "company_id", "left")
+    units = F.count("operating_unit_id").over(Window.partitionBy("move_id"))
+    return s.withColumn("_units", units).withColumn("_clears", F.coalesce(
+        F.col("_self_balanced") & F.col("move_id").isNotNull() & F.col("operating_unit_id").isNotNull()
+        & (F.col("_units") > 1) & (F.col("S") != 0), F.lit(False)))
 
 
 def _clearing_targets(ln: DataFrame, companies: DataFrame) -> DataFrame:
     """Unbalanced units of multi-unit entries in self-balanced companies, with the clearing account."""
-    sb = companies.where(F.col("ou_is_self_balanced")).select(
-        F.col("id").alias("company_id"), F.col("inter_ou_clearing_account_id").alias("account_id"))
-    s = _unit_sums(ln).where((F.col("_units") > 1) & (F.col("S") != 0))
-    return s.join(sb, "company_id")
+    return _entry_units(ln, companies).where("_clears")
 
 
 def clearing_line_values(t: DataFrame) -> DataFrame:
@@ -198,19 +202,26 @@ def post_entries(lines: DataFrame, moves: DataFrame, companies: DataFrame):
                                              "debit", "credit"))
     ln = ln.join(head, "move_id", "left").withColumn(
         "operating_unit_id", F.coalesce("_h", "operating_unit_id")).drop("_h")
-    targets = _clearing_targets(ln, companies)
-    missing = targets.where(F.col("account_id").isNull()).select("move_id", "company_id").distinct()
-    clearing = clearing_line_values(targets.where(F.col("account_id").isNotNull())).select(
+    units = _entry_units(ln, companies)
+    booked = F.col("_clears") & F.col("account_id").isNotNull()
+    missing = F.col("_clears") & F.col("account_id").isNull()
+    # A clearing line takes its unit's sum off the entry's total.
+    bad = units.groupBy("move_id").agg(
+        F.min("company_id").alias("company_id"), F.bool_or(missing).alias("_missing"),
+        F.sum(F.when(booked, F.lit(0)).otherwise(F.col("S"))).alias("_total")).where(F.col("_missing") | (F.col("_total") != 0))
+    rejects = units.where(missing).select(
+        F.lit("clearing_account_missing").alias("reason"), "move_id", "company_id").distinct().unionByName(
+        bad.where(~F.col("_missing")).select(F.lit("unbalanced").alias("reason"), "move_id", "company_id"))
+    clearing = clearing_line_values(units.where(booked)).select(
         "move_id", F.lit(None).cast("bigint").alias("line_id"), "operating_unit_id", "account_id", "debit",
         "credit", F.lit(True).alias("is_clearing"))
-    every = ln.withColumnRenamed("id", "line_id").withColumn("is_clearing", F.lit(False)).unionByName(
-        clearing, allowMissingColumns=True).withColumn("balance", (F.col("debit") - F.col("credit")).cast("decimal(18,2)"))
-    unbalanced = every.groupBy("move_id").agg(F.min("company_id").alias("company_id"), F.sum("balance").alias("_total")).where(
-        F.col("_total") != 0).join(missing, "move_id", "left_anti")
-    rejects = missing.select(F.lit("clearing_account_missing").alias("reason"), "move_id", "company_id").unionByName(
-        unbalanced.select(F.lit("unbalanced").alias("reason"), "move_id", "company_id"))
-    out = every.join(rejects, "move_id", "left_anti").select(
-        "move_id", "line_id", "operating_unit_id", "account_id", "debit", "credit", "balance", "is_clearing")
+    given = ln.select("move_id", F.col("id").alias("line_id"), "operating_unit_id", "account_id", "debit", "credit",
+                      F.lit(False).alias("is_clearing"))
+    # Each side on its own: both are dealt by entry already, which their union would forget.
+    good = [rows.join(bad.select("move_id"), "move_id", "left_anti") for rows in (given, clearing)]
+    out = good[0].unionByName(good[1]).select(
+        "move_id", "line_id", "operating_unit_id", "account_id", "debit", "credit",
+        (F.col("debit") - F.col("credit")).cast("decimal(18,2)").alias("balance"), "is_clearing")
     return out, rejects
 
 
