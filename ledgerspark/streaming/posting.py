@@ -1,8 +1,9 @@
 """Streaming posting job: post whole entries as their lines arrive.
 
-Each micro-batch stores its (distinct) lines in a received-lines table
-partitioned by entry block, then re-posts every entry the batch touched from
-all lines received for it so far. An entry's first lines may balance by
+Each micro-batch stores its (distinct) lines, with only the columns that posting
+reads, in a table of received lines, then re-posts every entry the batch touched
+from all lines received for it so far. A batch takes files up to a volume, so
+their number doesn't matter. An entry's first lines may balance by
 themselves, so an entry counts as complete only when a later batch brought no
 line for it, or when the input has ended; until then it is in neither output. Every batch writes, under its batch id, the posted
 rows and a version row for each touched entry; the current output keeps, per
@@ -20,11 +21,10 @@ from pyspark.sql import types as T
 from ledgerspark import schemas
 from ledgerspark.functions.lines import dedupe
 from ledgerspark.operators.posting import post_entries
+from ledgerspark.sources.tables import BATCH_BYTES, arriving_lines
 
-ENTRY_BLOCK = 10_000
-
-_RECEIVED = T.StructType(list(schemas.MOVE_LINES.fields) + [
-    T.StructField("move_block", T.LongType()), T.StructField("batch_id", T.LongType())])
+_COLUMNS = ("id", "move_id", "company_id", "operating_unit_id", "account_id", "debit", "credit", "parent_state")
+_RECEIVED = T.StructType([schemas.MOVE_LINES[c] for c in _COLUMNS] + [T.StructField("batch_id", T.LongType())])
 _POSTED = T.StructType([
     T.StructField("move_id", T.LongType()), T.StructField("line_id", T.LongType()),
     T.StructField("operating_unit_id", T.LongType()), T.StructField("account_id", T.LongType()),
@@ -48,26 +48,22 @@ def _batch_writer(spark: SparkSession, moves: DataFrame, companies: DataFrame, w
         if batch.isEmpty():
             return
         tag = F.lit(batch_id).cast("bigint")
-        lines = dedupe(batch).withColumn("move_block", F.floor(F.col("move_id") / ENTRY_BLOCK).cast("bigint"))
-        (lines.withColumn("batch_id", tag).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("move_block", "batch_id").parquet(received))
-        touched = lines.select("move_id", "move_block").distinct()
+        _write(dedupe(batch.select(*_COLUMNS)).withColumn("batch_id", tag), received, "batch_id")
         so_far = spark.read.schema(_RECEIVED).parquet(received).where(F.col("batch_id") <= batch_id)
-        entry_lines = dedupe(so_far.join(touched, ["move_block", "move_id"], "left_semi")
-                             .drop("batch_id", "move_block")).persist()
+        touched = so_far.where(F.col("batch_id") == batch_id).select("move_id").distinct()
+        entry_lines = dedupe(so_far.join(touched, "move_id", "left_semi").drop("batch_id")).persist()
         posted, rejects = post_entries(entry_lines, moves, companies)
         _write(posted.withColumn("batch_id", tag), f"{work_dir}/posted", "batch_id")
         _write(rejects.withColumn("batch_id", tag), f"{work_dir}/rejects", "batch_id")
-        _write(touched.select("move_id").withColumn("batch_id", tag), f"{work_dir}/versions", "batch_id")
+        _write(touched.withColumn("batch_id", tag), f"{work_dir}/versions", "batch_id")
         entry_lines.unpersist()
     return write
 
 
 def run(spark: SparkSession, source: str, moves: DataFrame, companies: DataFrame, work_dir: str,
-        files_per_batch: int = 1) -> None:
+        batch_bytes: int = BATCH_BYTES) -> None:
     """Process every file now in ``source`` and stop; a later call resumes from the checkpoint."""
-    stream = spark.readStream.schema(schemas.MOVE_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    q = (stream.writeStream.foreachBatch(_batch_writer(spark, moves, companies, work_dir))
+    q = (arriving_lines(spark, source, batch_bytes).writeStream.foreachBatch(_batch_writer(spark, moves, companies, work_dir))
          .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -21,3 +21,14 @@ def test_an_entry_is_posted_once_no_more_of_its_lines_come(spark, tmp_path):
     assert {r.move_id: r.reason for r in posting.current_rejects(spark, work).collect()} == {2: "unbalanced"}
     ended = posting.current_posted(spark, work, input_ended=True)
     assert {(r.move_id, r.line_id) for r in ended.collect()} == {(1, 1), (1, 2), (1, 3), (1, 4), (3, 6), (3, 7)}
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    moves = table(spark, "moves", [dict(id=i, company_id=1, journal_id=1, state="posted", move_type="entry") for i in range(8)])
+    companies = table(spark, "companies", [dict(id=1, currency_id=1, ou_is_self_balanced=False)])
+    source, work = str(tmp_path / "feed"), str(tmp_path / "job")
+    lines = [x for i in range(8) for x in (line(2 * i, i, 10, debit=5), line(2 * i + 1, i, 11, credit=5))]
+    table(spark, "move_lines", lines).repartition(8, "id").write.parquet(source)
+    posting.run(spark, source, moves, companies, work)
+    assert posting.current_posted(spark, work, input_ended=True).count() == 16
+    assert spark.read.parquet(f"{work}/versions").select("batch_id").distinct().count() == 1
