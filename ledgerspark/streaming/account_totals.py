@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark import schemas
 from ledgerspark.functions.dates import month_start
 from ledgerspark.functions.lines import posted
+from ledgerspark.sources.tables import BATCH_BYTES, arriving_lines
 
 
 def month_totals(lines: DataFrame) -> DataFrame:
@@ -33,10 +33,9 @@ def _snapshot_writer(path: str):
     return write
 
 
-def run(spark: SparkSession, source: str, work_dir: str, files_per_batch: int = 1) -> None:
+def run(spark: SparkSession, source: str, work_dir: str, batch_bytes: int = BATCH_BYTES) -> None:
     """Process every file now in ``source`` and stop; a later call resumes from the checkpoint."""
-    stream = spark.readStream.schema(schemas.MOVE_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    q = (month_totals(stream).writeStream.outputMode("complete")
+    q = (month_totals(arriving_lines(spark, source, batch_bytes)).writeStream.outputMode("complete")
          .foreachBatch(_snapshot_writer(f"{work_dir}/totals"))
          .option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
