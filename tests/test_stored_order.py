@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerspark import schemas
+from ledgerspark.functions.clustering import along_path
 from ledgerspark.sources.tables import read_by_company_year, write_by_company_year
 from tests.builders import table
 
@@ -46,3 +47,14 @@ def test_null_keys_and_empty_tables_are_stored(spark, tmp_path):
     assert {r.id for r in read_by_company_year(spark, str(tmp_path / "odd"), schemas.MOVE_LINES).collect()} == {1, 2, 3}
     write_by_company_year(lines.limit(0), str(tmp_path / "odd"))
     assert read_by_company_year(spark, str(tmp_path / "odd"), schemas.MOVE_LINES).count() == 3
+
+
+def test_rows_of_one_company_are_placed_by_many_tasks(spark):
+    """Also where the planner takes the quantiles for too large to be broadcast."""
+    lines = spark.range(4_000, numPartitions=8).select("id", F.lit(1).alias("company_id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = along_path(lines, "company_id", {"_id": F.col("id")}, "place").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r["count"] for r in placed] == [500] * 8
