@@ -76,23 +76,27 @@ def merge_by_id(spark: SparkSession, batch: DataFrame, target: str, staging: str
     """Upsert ``batch`` into the table at ``target`` by ``id``.
 
     The table is partitioned by ``id div block_size``, so an id always lives in
-    the same partition whatever its other values. Only the partitions the
-    batch touches are read, merged (the batch wins), staged, and written back
-    with dynamic partition overwrite. Their numbers, one per ``block_size``
-    ids, are a plain filter on the partition column.
+    the same partition whatever its other values. New ids are added to their
+    partitions as further files. Only partitions that hold an id of the batch
+    are read in full, merged (the batch wins), staged, and written back with
+    dynamic partition overwrite. Partition numbers, one per ``block_size`` ids,
+    are a plain filter on the partition column.
     """
     schema = with_partition_columns(batch.schema, {"id_block": T.LongType()})
-    b = batch.withColumn("id_block", F.floor(F.col("id") / block_size).cast("bigint"))
+    batch.withColumn("id_block", F.floor(F.col("id") / block_size).cast("bigint")).write.mode("overwrite").parquet(f"{staging}/batch")
+    b = spark.read.schema(schema).parquet(f"{staging}/batch")
+    block, held = F.col("id_block"), []
     if table_exists(spark, target, schema):
         current = spark.read.schema(schema).parquet(target)
         touched = [r.id_block for r in b.select("id_block").distinct().collect()]
-        kept = current.where(F.col("id_block").isin(touched)).join(b.select("id"), "id", "left_anti")
-        merged = kept.unionByName(b)
-    else:
-        merged = b
-    merged.write.mode("overwrite").partitionBy("id_block").parquet(staging)
-    (spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(target))
+        held = [r.id_block for r in current.where(block.isin(touched)).join(b.select("id"), "id", "left_semi").select(
+            "id_block").distinct().collect()]
+    if held:
+        kept = current.where(block.isin(held)).join(b.select("id"), "id", "left_anti")
+        kept.unionByName(b.where(block.isin(held))).write.mode("overwrite").partitionBy("id_block").parquet(f"{staging}/merged")
+        (spark.read.schema(schema).parquet(f"{staging}/merged").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(target))
+    b.where(~F.coalesce(block.isin(held), F.lit(False))).write.mode("append").partitionBy("id_block").parquet(target)
 
 
 _STATE = T.StructType([T.StructField("last_cutoff", T.TimestampNTZType())])
@@ -120,7 +124,8 @@ def upsert_ledger_incremental(spark: SparkSession, location: str, cutoffs=d.UPSE
             cond = F.col("create_date") < F.lit(cut).cast("timestamp_ntz")
             if prev is not None:
                 cond = cond & (F.col("create_date") >= F.lit(prev).cast("timestamp_ntz"))
-            merge_by_id(spark, dedupe(raw.where(cond)), target, f"{root}/staging/run={i}")
+            # Dealt by ranges of ids, the copies of a line meet without a further shuffle, and a partition has few files.
+            merge_by_id(spark, dedupe(raw.where(cond).repartitionByRange("id")), target, f"{root}/staging/run={i}")
             spark.createDataFrame([(cut,)], _STATE).write.mode("overwrite").parquet(state)
         prev = cut
     schema = with_partition_columns(schemas.MOVE_LINES, {"id_block": T.LongType()})

@@ -69,3 +69,16 @@ def test_incremental_merge_is_rerunnable_and_resumes(spark, small):
     assert spark_rows(all_at_once, cols) == rows
     assert spark_rows(resumed, cols) == rows
     assert spark_rows(again, cols) == rows
+
+
+def test_merge_rewrites_only_partitions_with_replaced_ids(spark, tmp_path):
+    target, files = str(tmp_path / "table"), lambda: {str(p) for p in (tmp_path / "table").rglob("*.parquet")}
+    batch = lambda ids, n: spark.createDataFrame([(i, n) for i in ids], "id bigint, n int").coalesce(1)
+    storage.merge_by_id(spark, batch([1, 3, 11], 1), target, str(tmp_path / "first"), block_size=10)
+    before = files()
+    storage.merge_by_id(spark, batch([2, 12], 2), target, str(tmp_path / "second"), block_size=10)
+    assert before < files()
+    added = {f for f in files() if "id_block=0" in f}
+    storage.merge_by_id(spark, batch([4, 11], 3), target, str(tmp_path / "third"), block_size=10)
+    assert added < files() and not {f for f in before if "id_block=1" in f} & files()
+    assert sorted((r.id, r.n) for r in spark.read.parquet(target).collect()) == [(1, 1), (2, 2), (3, 1), (4, 3), (11, 3), (12, 2)]
