@@ -34,8 +34,9 @@ def convert_quantity(qty: Column, from_factor: Column, to_factor: Column, roundi
     return (steps * rounding.cast("decimal(18,4)")).cast("decimal(18,4)")
 
 
-def _moves_in_line_uom(order_lines: DataFrame, stock_moves: DataFrame, uoms: DataFrame) -> DataFrame:
-    """Each move with its quantity converted to its order line's unit."""
+def _moves_in_line_uom(orders: DataFrame, order_lines: DataFrame, stock_moves: DataFrame, uoms: DataFrame) -> DataFrame:
+    """Each move for a line of ``orders`` with its quantity converted to the line's unit."""
+    order_lines = order_lines.join(orders, "order_id", "left_semi")
     mu = uoms.select(F.col("id").alias("uom_id"), F.col("factor").alias("_mf"))
     lu = uoms.select(F.col("id").alias("_line_uom"), F.col("factor").alias("_lf"), F.col("rounding").alias("_lr"))
     lines = order_lines.select(F.col("id").alias("order_line_id"), F.col("uom_id").alias("_line_uom"))
@@ -54,7 +55,7 @@ def purchase_open_quantity(orders: DataFrame, order_lines: DataFrame, stock_move
     po = orders.where((F.col("kind") == "purchase") & F.col("state").isin("purchase", "done")).select(
         F.col("id").alias("order_id"), "branch_id")
     ol = order_lines.where(F.col("product_type").isin(*STOCKABLE)).join(po, "order_id")
-    m = _moves_in_line_uom(order_lines, stock_moves, uoms).where(
+    m = _moves_in_line_uom(po, order_lines, stock_moves, uoms).where(
         (F.col("state") != "cancel") & (F.col("dest_usage") != "supplier"))
     moved = m.groupBy("order_line_id").agg(F.sum("line_qty").alias("moved"))
     j = ol.join(moved.withColumnRenamed("order_line_id", "id"), "id", "left")
@@ -84,7 +85,7 @@ def sale_procurement_shortfall(orders: DataFrame, order_lines: DataFrame, stock_
     so = orders.where((F.col("kind") == "sale") & (F.col("state") == "sale")).select(
         F.col("id").alias("order_id"), "branch_id")
     ol = order_lines.where(F.col("product_type").isin(*STOCKABLE)).join(so, "order_id")
-    m = _moves_in_line_uom(order_lines, stock_moves, uoms).where(F.col("state") != "cancel")
+    m = _moves_in_line_uom(so, order_lines, stock_moves, uoms).where(F.col("state") != "cancel")
     signed = (F.when(F.col("dest_usage") == "customer", F.col("line_qty"))
               .when(F.coalesce("is_return", F.lit(False)), -F.col("line_qty")))
     procured = m.groupBy("order_line_id").agg(F.sum(signed).alias("procured"))

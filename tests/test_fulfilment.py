@@ -2,6 +2,8 @@
 
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from ledgerspark.operators import fulfilment
 from tests.builders import table
 
@@ -48,6 +50,17 @@ def test_sale_shortfall_counts_returns(spark):
     assert [(r["procured"], r["shortfall"], r["branch_id"]) for r in out] == [(D("7.0000"), D("3.0000"), 4)]
 
 
+def test_only_moves_of_the_wanted_orders_are_converted(spark):
+    orders = spark.createDataFrame([(1, "purchase", "purchase", 1, 3, 1, 9, 9, "direct", None),
+                                    (2, "sale", "sale", 1, 3, 1, 9, 9, "direct", None)], ORDER)
+    lines = spark.createDataFrame([(order * 10 + 1, order, 5, "product", D("10"), 1, 1, False) for order in (1, 2)], LINE)
+    moves = spark.createDataFrame([(order, order * 10 + 1, None, None, None, "done", "internal", False, D("4"), 1)
+                                   for order in (1, 2)], MOVE)
+    wanted = orders.where("kind = 'purchase'").select(F.col("id").alias("order_id"))
+    converted = fulfilment._moves_in_line_uom(wanted, lines, moves, _uoms(spark)).collect()
+    assert [(r["order_line_id"], r["line_qty"]) for r in converted] == [(11, D("4.0000"))]
+
+
 def test_branch_follows_pushed_moves(spark):
     orders = spark.createDataFrame([(1, "sale", "sale", 1, 4, 1, 9, 9, "direct", None)], ORDER)
     lines = spark.createDataFrame([(11, 1, 5, "product", D("1"), 1, 1, False)], LINE)
