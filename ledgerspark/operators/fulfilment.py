@@ -159,25 +159,26 @@ def propagate_document_branch(orders: DataFrame, order_lines: DataFrame, stock_m
     Returns (document, document_id, branch_id).
     """
     so = orders.where(F.col("kind") == "sale").select(F.col("id").alias("order_id"), "branch_id")
-    lines = order_lines.select(F.col("id").alias("order_line_id"), "order_id")
-    first = stock_moves.select("id", "order_line_id").join(lines, "order_line_id").join(so, "order_id").select(
-        F.col("id").alias("move_id"), "branch_id")
+    lines = order_lines.select(F.col("id").alias("order_line_id"), "order_id").join(so, "order_id")
+    first = stock_moves.select(F.col("id").alias("move_id"), "order_line_id").join(
+        lines.select("order_line_id", "branch_id"), "order_line_id").select("move_id", "branch_id")
     chain = stock_moves.where(F.col("origin_move_id").isNotNull()).select(
-        F.col("id").alias("child"), F.col("origin_move_id").alias("move_id"))
-    known = stored(first, "branch-moves")
-    waiting = chain.select(F.col("child").alias("move_id"), F.col("move_id").alias("origin")).join(
-        known, "move_id", "left_anti")
+        F.col("id").alias("move_id"), F.col("origin_move_id").alias("origin"))
+    known = stored(first, "branch-moves", compression="zstd")
+    waiting = stored(chain.join(known, "move_id", "left_anti"), "waiting-moves", compression="zstd")
+    # Looking back along a chain only ever meets moves that some waiting move names as its origin.
+    origins = waiting.select(F.col("origin").alias("move_id"))
+    sources = stored(known.join(origins, "move_id", "left_semi"), "origin-branches", compression="zstd")
     while True:
-        waiting = stored(waiting, "waiting-moves")
-        reached = waiting.join(known.select(F.col("move_id").alias("origin"), "branch_id"), "origin").select(
-            "move_id", "branch_id")
-        reached = stored(reached, "branch-moves")
+        reached = waiting.join(sources.withColumnRenamed("move_id", "origin"), "origin").select("move_id", "branch_id")
+        reached = stored(reached, "branch-moves", compression="zstd")
         if reached.isEmpty():
             break
-        known = known.unionByName(reached)
+        known, sources = known.unionByName(reached), sources.unionByName(reached)
         further = waiting.select(F.col("move_id").alias("origin"), F.col("origin").alias("_next"))
         waiting = waiting.join(reached, "move_id", "left_anti").join(further, "origin").select(
             "move_id", F.col("_next").alias("origin"))
+        waiting = stored(waiting, "waiting-moves", compression="zstd")
     moves = known
     picks = stock_moves.where(F.col("picking_id").isNotNull()).select(F.col("id").alias("move_id"), "picking_id").join(
         moves, "move_id").groupBy("picking_id").agg(F.min("branch_id").alias("branch_id"))

@@ -1,5 +1,6 @@
 """Order-fulfilment operators on small orders built here."""
 
+import pathlib
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def test_branch_follows_a_long_chain_and_leaves_a_cycle(spark):
     assert sorted((r["document_id"], r["branch_id"]) for r in out) == [(i, 4) for i in range(1, 42)]
 
 
+def test_chains_are_followed_over_the_branches_of_their_origins_alone(spark):
+    orders = spark.createDataFrame([(1, "sale", "sale", 1, 4, 1, 9, 9, "direct", None)], ORDER)
+    lines = spark.createDataFrame([(11, 1, 5, "product", D("1"), 1, 1, False)], LINE)
+    links = [(i, 11, None) for i in range(1, 21)] + [(21, None, 7), (22, None, 21)]
+    moves = spark.createDataFrame([(*link, None, None, "done", "customer", False, D("1"), 1) for link in links], MOVE)
+    tables = pathlib.Path(spark.conf.get("spark.checkpoint.dir")) / "tables"
+    before = set(tables.glob("origin-branches-*"))
+    out = fulfilment.propagate_document_branch(orders, lines, moves).where("document = 'stock_move'").collect()
+    assert sorted(r["document_id"] for r in out) == list(range(1, 23))
+    looked_up, = set(tables.glob("origin-branches-*")) - before
+    assert [tuple(r) for r in spark.read.parquet(str(looked_up)).collect()] == [(7, 4)]
+
+
 def test_routing_and_rejects(spark):
     orders = spark.createDataFrame([(1, "sale", "sale", 1, None, 1, 9, 9, "direct", None),
                                     (2, "purchase", "purchase", 1, 3, 1, 9, 9, "direct", None),
