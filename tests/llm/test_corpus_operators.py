@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -169,6 +171,15 @@ def test_word_order_seen_once_counts(spark):
     assert known > turned + 3
 
 
+def test_tasks_of_a_machine_share_one_unpacked_level(docs):
+    files, _, _ = language_model.learn_levels(docs)
+    trie = language_model.Trie
+    with patch.object(trie, "_unpack", autospec=True, side_effect=trie._unpack) as unpack, ThreadPoolExecutor(4) as tasks:
+        tries = list(tasks.map(lambda _: trie(files, whole=True), range(4)))
+    assert unpack.call_count == 1  # counting has unpacked all levels but the last
+    assert all("count" not in t.levels[-1] and "count" in t.levels[0] for t in tries)
+
+
 def test_pointers_decode():
     rng = np.random.default_rng(1)
     for top in (1, 40, 10 ** 7):
